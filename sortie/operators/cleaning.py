@@ -92,16 +92,28 @@ def sanitize(
     ``carry`` columns and, with ``keep_chunk``, ``chunk_id``.
     """
     deltas = frame_deltas(frames, keys, tiebreak, chunk_ticks)
+    return sanitize_deltas(deltas, max_gap, keys, tiebreak, carry, keep_chunk)
+
+
+def sanitize_deltas(
+    deltas: DataFrame,
+    max_gap: float = MAX_GAP_TICKS,
+    keys: Sequence[str] = KEYS,
+    tiebreak: Sequence[str] = TIEBREAK,
+    carry: Sequence[str] = (),
+    keep_chunk: bool = False,
+) -> DataFrame:
+    """:func:`sanitize` on the output of :func:`frame_deltas`, so jobs that
+    need both the deltas and the sanitized frames order the frames once."""
     base = [c for c in FRAME_COLUMNS if c in deltas.columns]
     extra = [c for c in [*keys, *tiebreak, *carry] if c not in base]
-    cols = [*base, *extra]
-    out = deltas.where(keep_frame("delta", max_gap)).select(
-        *cols,
+    return deltas.where(keep_frame("delta", max_gap)).select(
+        *base,
+        *extra,
         operational_status("labels").alias("operational_status"),
         shock_magnitude().alias("total_kinetic_shock_g"),
         *([CHUNK] if keep_chunk else []),
     )
-    return out
 
 
 def enrich(sanitized: DataFrame, ticks_per_second: int = TICKS_PER_SECOND) -> DataFrame:
@@ -143,7 +155,11 @@ def lineage_counts(
 ) -> DataFrame:
     """Per series: raw, duplicate, gap, removed and validated frame counts, and
     validated frames with a non-normal code. raw = duplicate + gap + validated."""
-    d = frame_deltas(frames, keys, **kwargs)
+    return lineage_of_deltas(frame_deltas(frames, keys, **kwargs), max_gap, keys)
+
+
+def lineage_of_deltas(d: DataFrame, max_gap: float = MAX_GAP_TICKS, keys: Sequence[str] = KEYS) -> DataFrame:
+    """:func:`lineage_counts` on the output of :func:`frame_deltas`."""
     dup = is_duplicate("delta")
     gap = is_gap("delta", max_gap)
     return (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sortie.config import new_run_dir
 from sortie.operators import audit, cleaning, runs, triage
-from sortie.plans.common import clean, raw_frames, sanitized
+from sortie.plans.common import clean, materialize, raw_frames, sanitized
 from sortie.sources.tables import read_status_codes, write_table
 
 
@@ -49,14 +49,14 @@ def run_briefing_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the static briefing's tables: lineage per flight, status
     distribution, fault windows and fault cards."""
     out_dir = out_dir or new_run_dir(spark, "briefing_refresh")
-    frames = raw_frames(spark, data_dir)
-    s = cleaning.sanitize(frames, keep_chunk=True)
+    deltas = materialize(cleaning.frame_deltas(raw_frames(spark, data_dir)), f"{out_dir}/frame_deltas")
+    s = cleaning.sanitize_deltas(deltas, keep_chunk=True)
     enriched = cleaning.enrich(s)
     return {
         "status_distribution": write_table(audit.status_distribution(spark, s), f"{out_dir}/status_distribution"),
         "fault_windows": write_table(runs.fault_windows(enriched), f"{out_dir}/fault_windows"),
         "fault_cards": write_table(triage.fault_cards(enriched), f"{out_dir}/fault_cards"),
-        "lineage": write_table(cleaning.lineage_counts(frames), f"{out_dir}/lineage"),
+        "lineage": write_table(cleaning.lineage_of_deltas(deltas), f"{out_dir}/lineage"),
     }
 
 

@@ -103,9 +103,9 @@ def flight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     lineage, triage KPIs and fault-window count. Every part is first reduced
     to one row per flight, so the joins never see frames."""
     frames = raw_frames(spark, data_dir)
-    s = cleaning.sanitize(frames, keep_chunk=True)
-    enriched = cleaning.enrich(s)
-    lineage = cleaning.lineage_counts(frames).select("flight_id", "raw_records", "validated_records")
+    deltas = cleaning.frame_deltas(frames)
+    enriched = cleaning.enrich(cleaning.sanitize_deltas(deltas, keep_chunk=True))
+    lineage = cleaning.lineage_of_deltas(deltas).select("flight_id", "raw_records", "validated_records")
     vehicle = frames.groupBy("flight_id").agg(F.min("vehicle_id").alias("vehicle_id"))
     kpis = triage.kpi_summary(enriched).select("flight_id", "avg_err", "max_shock", "total_anomalous_seconds")
     windows = runs.fault_windows(enriched).groupBy("flight_id").agg(F.count(F.lit(1)).alias("fault_windows"))

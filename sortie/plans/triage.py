@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sortie.config import new_run_dir
 from sortie.functions.expressions import fault_index, label_of_index
 from sortie.operators import cleaning, runs, statistics, triage
-from sortie.plans.common import clean
+from sortie.plans.common import clean, materialize
 from sortie.schema import ALL_LABELS, NORMAL_LABEL
 from sortie.sources.tables import write_table
 
@@ -37,7 +37,7 @@ def run_triage_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Write the triage view with every class selected: timeline, class
     profile, both rankings and the per-flight KPIs."""
     out_dir = out_dir or new_run_dir(spark, "triage_refresh")
-    enriched = clean(spark, data_dir)
+    enriched = materialize(clean(spark, data_dir), f"{out_dir}/clean_frames")
     profile_path = write_table(triage.fault_profile(enriched), f"{out_dir}/fault_profile")
     profile = spark.read.parquet(profile_path)
     return {
