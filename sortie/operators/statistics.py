@@ -49,10 +49,30 @@ def error_p95_by_vehicle(clean: DataFrame, probability: float = 0.95) -> DataFra
     )
 
 
-def distinct_seconds_by_vehicle(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per vehicle: estimated distinct flight-seconds (HyperLogLog++)."""
-    second = F.xxhash64("flight_id", "second_bucket")
-    return clean.groupBy("vehicle_id").agg(F.approx_count_distinct(second, rsd).alias("approx_seconds"))
+def median_period_by_flight(frames: DataFrame) -> DataFrame:
+    """Per flight with a positive step: the number of positive steps between
+    consecutive frames and their approximate median, in ticks. A 20 Hz log
+    has a median near 50,000; zero steps (repeated timestamps) are left out
+    so they cannot pull the median down."""
+    d = frame_deltas(frames)
+    return (
+        d.where(F.col("delta") > F.lit(0))
+        .groupBy("flight_id")
+        .agg(
+            F.count(F.lit(1)).alias("steps"),
+            F.percentile_approx("delta", 0.5, QUANTILE_ACCURACY).alias("median_step"),
+        )
+    )
+
+
+def distinct_seconds_by_vehicle(clean: DataFrame) -> DataFrame:
+    """Per vehicle: distinct flight-seconds. The count is exact: frames are
+    first reduced map-side to distinct (vehicle, flight, second) keys, about
+    one key per 20 frames, then counted per vehicle with a partial count. A
+    HyperLogLog sketch cannot keep a 5% bound on a vehicle with a few dozen
+    seconds, where a single register collision already costs more."""
+    seconds = clean.select("vehicle_id", "flight_id", "second_bucket").distinct()
+    return seconds.groupBy("vehicle_id").agg(F.count(F.lit(1)).alias("approx_seconds"))
 
 
 def sample_frames(clean: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortie.config import new_run_dir
-from sortie.operators import audit, cleaning, runs, triage
+from sortie.operators import audit, cleaning, runs, statistics, triage
 from sortie.plans.common import clean, materialize, raw_frames, sanitized
 from sortie.sources.tables import read_status_codes, write_table
 
@@ -90,3 +90,7 @@ def fault_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fault_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.fault_cards(clean(spark, data_dir))
+
+
+def approx_median_period_by_flight(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.median_period_by_flight(raw_frames(spark, data_dir))
