@@ -162,6 +162,32 @@ def late_arrivals(frames: DataFrame, manifest: DataFrame, late_after_s: float =
     )
 
 
+def frame_lateness(frames: DataFrame, late_after_s: float = 300.0) -> DataFrame:
+    """Per flight, how late its timed frames reached the ground station
+    relative to the flight's most punctual frame: a frame's offset is its
+    arrival time minus its tick, the flight's base is its least offset, and
+    lateness is the offset above the base in seconds. Counts the frames,
+    those more than ``late_after_s`` late, and the worst lateness. Needs no
+    manifest, so it also works while the manifest has not arrived."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    raw = distinct_frames(frames).where(nan_to_null("timestamp").isNotNull())
+    timed = raw.select(
+        "flight_id", (_micros_between(epoch, F.col("received_at")).cast("double") - F.col("timestamp")).alias("_offset")
+    )
+    base = timed.groupBy("flight_id").agg(F.min("_offset").alias("_base"))
+    lateness = (F.col("_offset") - F.col("_base")) / F.lit(1e6)
+    return (
+        timed.join(base, "flight_id")
+        .withColumn("_late", lateness)
+        .groupBy("flight_id")
+        .agg(
+            F.count(F.lit(1)).alias("frames"),
+            F.count_if(F.col("_late") > F.lit(late_after_s)).alias("late_frames"),
+            F.max("_late").alias("max_lateness_s"),
+        )
+    )
+
+
 def reconcile(manifest: DataFrame, frames: DataFrame, log_lines: DataFrame) -> DataFrame:
     """Flights on one side only: a manifest without data, or data without a
     manifest. Flight ids are reduced to distinct values before the join."""

@@ -1 +1,14 @@
-"""Structured Streaming jobs over frames and manifests as they arrive."""
+"""Structured Streaming jobs over frames, manifests and CSV logs as they
+arrive. Each job keeps a checkpoint, so a restart neither loses nor repeats
+rows, and its final table equals the batch job over the same data."""
+
+# Streaming jobs whose final table equals a batch job's result over the
+# whole table, by name.
+BATCH_EQUIVALENTS = {
+    "stream_sanitize": "sanitize_export",
+    "stream_flight_kpis": "triage_refresh",
+    "stream_second_timeline": "second_timeline",
+    "stream_fault_windows": "fault_windows",
+    "stream_catalog_merge": "flight_catalog_upsert",
+    "stream_csv_log_ingest": "csv_log_ingest",
+}
