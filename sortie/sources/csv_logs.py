@@ -64,18 +64,24 @@ def header_audit(log_lines: DataFrame) -> DataFrame:
     )
 
 
-def _field(name: str):
-    pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-    return F.when(pos > F.lit(0), F.element_at(F.col("fields"), pos))
+def _header_positions() -> F.Column:
+    """Position (1-based) of every required column in the header, in
+    canonical order; computed once per flight on the header side."""
+    return F.transform(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: F.array_position(F.col("header"), c).cast("int"))
 
 
-def parse_log_lines(log_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse logs into typed frames. Returns ``(frames, quarantine)``:
-    frames with flight_id, line_no and the 16 logger columns; quarantine
-    with flight_id, line_no (NULL for a whole rejected flight) and reason."""
+def check_lines(log_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bind each data line to its flight's header and check it. Returns
+    ``(checked, rejected)``: checked lines of accepted flights with their
+    ``reason`` (NULL when valid) and the 16 typed logger columns (NULL on
+    invalid lines), and one row per rejected flight with its reason.
+
+    Each line is split once and the header positions are resolved once per
+    flight, so the work per line is one split and 16 array lookups."""
     h = headers(log_lines).select(
         "flight_id",
-        "header",
+        F.size("header").alias("_width"),
+        _header_positions().alias("_pos"),
         F.array_sort(
             F.filter(F.array(*[F.lit(c) for c in REQUIRED]), lambda c: ~F.array_contains(F.col("header"), c))
         ).alias("_missing"),
@@ -85,32 +91,57 @@ def parse_log_lines(log_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lit(None).cast("long").alias("line_no"),
         F.concat(F.lit("missing_columns:"), F.array_join("_missing", ",")).alias("reason"),
     )
-    accepted = h.where(F.size("_missing") == F.lit(0)).select("flight_id", "header")
+    accepted = h.where(F.size("_missing") == F.lit(0)).select("flight_id", "_width", "_pos")
 
     text = _strip_cr(F.col("line"))
+    fields = F.split(text, ",", -1)
     data = (
         log_lines.where(F.col("line_no") > F.lit(1))
+        .select("flight_id", "line_no", text.alias("_text"), fields.alias("_fields"))
         .join(accepted, "flight_id")
-        .select("flight_id", "line_no", "header", text.alias("_text"), F.split(text, ",", -1).alias("fields"))
+        .select(
+            "flight_id",
+            "line_no",
+            F.col("_text").startswith("#").alias("_comment"),
+            (F.size("_fields") != F.col("_width")).alias("_bad_width"),
+            # The required fields in canonical order; NULL past the line's end.
+            F.transform("_pos", lambda p: F.try_element_at(F.col("_fields"), p)).alias("_vals"),
+        )
+    )
+    doubles = F.slice("_vals", 1, len(REQUIRED) - 1)
+    label = F.element_at("_vals", len(REQUIRED))
+    parses = F.forall(doubles, lambda v: (v == F.lit("")) | v.rlike(DOUBLE_PATTERN)) & (
+        (label == F.lit("")) | label.rlike(LABEL_PATTERN)
     )
-    raw = {c: _field(c) for c in REQUIRED}
-    parses = F.lit(True)
-    for c, v in raw.items():
-        pattern = LABEL_PATTERN if c == "labels" else DOUBLE_PATTERN
-        parses = parses & ((v == F.lit("")) | v.rlike(pattern))
     reason = (
-        F.when(F.col("_text").startswith("#"), F.lit("comment"))
-        .when(F.size("fields") != F.size("header"), F.lit("field_count"))
+        F.when(F.col("_comment"), F.lit("comment"))
+        .when(F.col("_bad_width"), F.lit("field_count"))
         .when(~parses, F.lit("unparsable_field"))
     )
-    checked = data.withColumn("reason", reason)
 
-    def typed(c: str):
-        v = raw[c]
+    def typed(i: int, c: str):
+        v = F.element_at(F.col("_vals"), i + 1)
+        ok = F.col("reason").isNull() & (v != F.lit(""))
         if c == "labels":
-            return F.when(v != F.lit(""), F.regexp_extract(v, r"^([+-]?[0-9]+)", 1).cast("long")).alias(c)
-        return F.when(v != F.lit(""), v.cast("double")).alias(c)
+            return F.when(ok, F.regexp_extract(v, r"^([+-]?[0-9]+)", 1).cast("long")).alias(c)
+        return F.when(ok, v.cast("double")).alias(c)
+
+    checked = data.withColumn("reason", reason).select(
+        "flight_id", "line_no", "reason", *[typed(i, c) for i, c in enumerate(REQUIRED)]
+    )
+    return checked, rejected
 
-    frames = checked.where(F.col("reason").isNull()).select("flight_id", "line_no", *[typed(c) for c in REQUIRED])
+
+def split_checked(checked: DataFrame, rejected: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parsed frames (valid lines) and the quarantine (invalid lines and
+    rejected flights, with reasons) from :func:`check_lines`."""
+    frames = checked.where(F.col("reason").isNull()).select("flight_id", "line_no", *REQUIRED)
     bad_lines = checked.where(F.col("reason").isNotNull()).select("flight_id", "line_no", "reason")
     return frames, bad_lines.unionByName(rejected)
+
+
+def parse_log_lines(log_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse logs into typed frames. Returns ``(frames, quarantine)``:
+    frames with flight_id, line_no and the 16 logger columns; quarantine
+    with flight_id, line_no (NULL for a whole rejected flight) and reason."""
+    return split_checked(*check_lines(log_lines))

@@ -281,3 +281,51 @@ def test_repeat_fault_vehicles(spark, scale):
             i = j + 1
     got = {tuple(r) for r in fleet.repeat_fault_vehicles(spark, folder).collect()}
     assert got == expected
+
+
+_DOUBLE = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN")
+_LABEL = re.compile(r"[+-]?[0-9]+(\.0+)?")
+
+
+def _python_csv_parse(rows) -> list[tuple]:
+    """Line-by-line parse of the CSV logs in plain Python."""
+    from sortie.schema import LOGGER_COLUMNS
+
+    flights = defaultdict(dict)
+    for fid, line_no, line in rows:
+        flights[fid][line_no] = line[:-1] if line.endswith("\r") else line
+    out = []
+    for fid, lines in flights.items():
+        if 1 not in lines:
+            continue
+        header = lines[1].split(",")
+        if any(c not in header for c in LOGGER_COLUMNS):
+            continue
+        pos = [header.index(c) for c in LOGGER_COLUMNS]
+        for line_no, text in lines.items():
+            if line_no <= 1 or text.startswith("#"):
+                continue
+            fields = text.split(",")
+            if len(fields) != len(header):
+                continue
+            vals = [fields[p] for p in pos]
+            if not all(v == "" or _DOUBLE.fullmatch(v) for v in vals[:-1]):
+                continue
+            if not (vals[-1] == "" or _LABEL.fullmatch(vals[-1])):
+                continue
+            typed = [None if v == "" else float(v) for v in vals[:-1]]
+            label = None if vals[-1] == "" else int(vals[-1].split(".")[0])
+            out.append((fid, line_no, *typed, label))
+    return out
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_csv_log_ingest_matches_python_parser(spark, scale):
+    from compare import assert_same_rows, rows_of
+    from sortie.plans import ingest
+
+    folder = data_dir(scale)
+    con = duckdb.connect()
+    raw = con.execute(f"SELECT flight_id, line_no, line FROM read_parquet('{folder}/log_lines.parquet')").fetchall()
+    got = [tuple(r) for r in ingest.csv_log_ingest(spark, folder).collect()]
+    assert_same_rows(rows_of(got), rows_of(_python_csv_parse(raw)))
