@@ -79,9 +79,11 @@ def with_neighbour(
         "_nb_local", shift(payload).over(Window.partitionBy(*keys, chunk).orderBy(*_sort(order)))
     )
 
-    # The last (or first) row of each chunk, handed to the next (or previous) chunk.
+    # The last (or first) row of each chunk, handed to the next (or previous)
+    # chunk. Grouping the windowed rows reuses the window's partitioning, so
+    # the input is shuffled once and both branches share that exchange.
     chunks = (
-        df.groupBy(*keys, chunk)
+        local.groupBy(*keys, chunk)
         .agg(edge_by(payload, _order_key(order)).alias("_nb_edge"))
         .withColumn("_nb_span", floor_div(chunk, span))
     )

@@ -31,6 +31,13 @@ def csv_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run_csv_log_ingest(spark, data_dir)["frames"])
 
 
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the CSV parse set aside, with reasons: each invalid data line
+    (``comment``, ``field_count``, ``unparsable_field``) and each flight
+    rejected whole (``missing_columns:`` and the missing names, sorted)."""
+    return spark.read.parquet(run_csv_log_ingest(spark, data_dir)["quarantine"])
+
+
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_audit(read_log_lines(spark, data_dir))
 

@@ -287,36 +287,43 @@ _DOUBLE = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN")
 _LABEL = re.compile(r"[+-]?[0-9]+(\.0+)?")
 
 
-def _python_csv_parse(rows) -> list[tuple]:
-    """Line-by-line parse of the CSV logs in plain Python."""
+def _python_csv_parse(rows) -> tuple[list[tuple], list[tuple]]:
+    """Line-by-line parse of the CSV logs in plain Python: parsed rows and
+    quarantine rows."""
     from sortie.schema import LOGGER_COLUMNS
 
     flights = defaultdict(dict)
     for fid, line_no, line in rows:
         flights[fid][line_no] = line[:-1] if line.endswith("\r") else line
-    out = []
+    out, bad = [], []
     for fid, lines in flights.items():
         if 1 not in lines:
             continue
         header = lines[1].split(",")
-        if any(c not in header for c in LOGGER_COLUMNS):
+        missing = sorted(c for c in LOGGER_COLUMNS if c not in header)
+        if missing:
+            bad.append((fid, None, "missing_columns:" + ",".join(missing)))
             continue
         pos = [header.index(c) for c in LOGGER_COLUMNS]
         for line_no, text in lines.items():
-            if line_no <= 1 or text.startswith("#"):
+            if line_no <= 1:
+                continue
+            if text.startswith("#"):
+                bad.append((fid, line_no, "comment"))
                 continue
             fields = text.split(",")
             if len(fields) != len(header):
+                bad.append((fid, line_no, "field_count"))
                 continue
             vals = [fields[p] for p in pos]
-            if not all(v == "" or _DOUBLE.fullmatch(v) for v in vals[:-1]):
-                continue
-            if not (vals[-1] == "" or _LABEL.fullmatch(vals[-1])):
+            doubles_ok = all(v == "" or _DOUBLE.fullmatch(v) for v in vals[:-1])
+            if not doubles_ok or not (vals[-1] == "" or _LABEL.fullmatch(vals[-1])):
+                bad.append((fid, line_no, "unparsable_field"))
                 continue
             typed = [None if v == "" else float(v) for v in vals[:-1]]
             label = None if vals[-1] == "" else int(vals[-1].split(".")[0])
             out.append((fid, line_no, *typed, label))
-    return out
+    return out, bad
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -327,5 +334,8 @@ def test_csv_log_ingest_matches_python_parser(spark, scale):
     folder = data_dir(scale)
     con = duckdb.connect()
     raw = con.execute(f"SELECT flight_id, line_no, line FROM read_parquet('{folder}/log_lines.parquet')").fetchall()
+    parsed, quarantine = _python_csv_parse(raw)
     got = [tuple(r) for r in ingest.csv_log_ingest(spark, folder).collect()]
-    assert_same_rows(rows_of(got), rows_of(_python_csv_parse(raw)))
+    assert_same_rows(rows_of(got), rows_of(parsed))
+    got_bad = [tuple(r) for r in ingest.csv_quarantine(spark, folder).select("flight_id", "line_no", "reason").collect()]
+    assert_same_rows(rows_of(got_bad), rows_of(quarantine))
