@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortie.llm import scan
@@ -27,15 +27,12 @@ SHINGLE_WORDS = 5
 # Similarity as a fraction, so that sizes are compared as whole numbers.
 THRESHOLD = (80, 100)
 
-# Shingles are counted in this many counters; a shingle's rarity is its
-# counter's value. The counters only order shingles: any order gives the same
-# links. They are the one thing broadcast, one byte each.
-COUNTERS = 1 << 22
-SLICES = 64
-# Prefix shingles a task combines before it hands them to the shuffle.
-POSTINGS_PER_CHUNK = 1 << 21
+# The global order of shingles: first by this many hash ranges (levels), then
+# rare ones first, then by hash. A set needs only its lowest levels for its
+# prefix, so only about a third of all shingles are ever counted or moved.
+LEVELS = 4
 # Groups with more shingles than this are cut into blocks compared pair by pair.
-BLOCK_SHINGLES = 1 << 19
+BLOCK_SHINGLES = 1 << 21
 SUFFIX_BINS = 16
 
 
@@ -43,47 +40,18 @@ def _signed(h: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(h).view(np.int64)
 
 
-def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
-    for row, data, offsets in scan.text_runs(batch.column("text")):
-        yield row, list(scan.shingles(scan.Words(data, offsets), SHINGLE_WORDS))
+def _sets(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The sorted distinct shingle hashes of each text."""
+    for _, data, offsets in scan.text_runs(batch.column("text")):
+        yield from scan.shingles(scan.Words(data, offsets), SHINGLE_WORDS)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and set hash, then the task's shingle counters."""
-    counts = np.zeros(COUNTERS, np.uint32)
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("slice", pa.int32()), ("counts", pa.binary())])
-    for batch in batches:
-        sizes, ids = [], []
-        for _, sets in _sets(batch):
-            for s in sets:
-                sizes.append(len(s))
-                weights = scan.mix(s ^ np.uint64(0x5851F42D4C957F2D))
-                ids.append(int(_signed(scan.mix(weights.sum(keepdims=True, dtype=np.uint64) + np.uint64(len(s))))[0]) if len(s) else None)
-            if sets:
-                counts += np.bincount((np.concatenate(sets) >> np.uint64(20)) & np.uint64(COUNTERS - 1), minlength=COUNTERS).astype(np.uint32)
-        n = len(sizes)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], schema=schema
-        )
-    for k, part in enumerate(np.split(counts, SLICES)):
-        if part.any():
-            small = part.astype(np.uint8) if part.max() < 256 else part
-            yield pa.RecordBatch.from_arrays(
-                [pa.nulls(1, pa.int64())] * 3 + [pa.array([k], pa.int32()), pa.array([small.tobytes()], pa.binary())], schema=schema
-            )
-
-
-def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sums the counters of each slice and keeps their order of magnitude."""
-    width = COUNTERS // SLICES
-    total: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for k, part in zip(batch.column("slice").to_pylist(), batch.column("counts").to_pylist()):
-            values = np.frombuffer(part, np.uint8 if len(part) == width else np.uint32)
-            total[k] = total.get(k, 0) + values.astype(np.int64)
-    if total:
-        ranks = [np.minimum(255, np.round(8 * np.log2(1 + v))).astype(np.uint8).tobytes() for v in total.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array(ranks, pa.binary())], ["slice", "counts"])
+def _set_id(s: np.ndarray) -> np.ndarray:
+    return _signed(scan.mix(scan.mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(s))))
+
+
+_LEVEL_WIDTH = 0.28 * 2.0**64  # a little more than a prefix's share of a set
+_LEVEL_ENDS = np.array([int(_LEVEL_WIDTH * (k + 1)) for k in range(LEVELS - 1)], np.uint64)
 
 
 def _prefix_size(n: np.ndarray | int) -> np.ndarray | int:
@@ -92,67 +60,60 @@ def _prefix_size(n: np.ndarray | int) -> np.ndarray | int:
     return n - (a * n + b - 1) // b + 1
 
 
-def _first_of_runs(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys and values sorted, and for each row the first value of its key."""
-    order = np.lexsort((values, keys))
-    keys, values = keys[order], values[order]
-    starts = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, bool)
-    return keys, values, values[np.flatnonzero(starts)[np.cumsum(starts) - 1]] if len(keys) else values
+def _moved(s: np.ndarray) -> tuple[int, int]:
+    """(how many of the lowest hashes of a set make whole levels that hold its
+    prefix, the last of these levels)."""
+    ends = np.searchsorted(s, _LEVEL_ENDS)
+    last = int(np.searchsorted(ends, _prefix_size(len(s))))
+    return (int(ends[last]), last) if last < LEVELS - 1 else (len(s), LEVELS - 1)
 
 
-def _postings(rarity) -> callable:
-    """Prefix shingles of each set as (shingle, set). Sets of one task that
-    share a shingle are tied to the first of them, so a shingle leaves a task
-    once however many sets have it."""
-
-    def combined(tokens: list[np.ndarray], owners: list[np.ndarray]) -> pa.RecordBatch:
-        keys, sets, first = _first_of_runs(np.concatenate(tokens), np.concatenate(owners))
-        tied = sets != first
-        ties = np.unique(np.stack([sets[tied], first[tied]], 1), axis=0)
-        tie_keys = _signed(scan.mix(ties[:, 0].view(np.uint64) * np.uint64(3) + scan.mix(np.ascontiguousarray(ties[:, 1]).view(np.uint64)))) if len(ties) else np.zeros(0, np.int64)
-        lead = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else tied
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([keys[lead], tie_keys, tie_keys])), pa.array(np.concatenate([sets[lead], ties[:, 0], ties[:, 1]]))], ["shingle", "set_id"]
+def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's set size and set hash, the last level it moves, and how
+    many moved shingles of that level lie behind its prefix."""
+    for batch in batches:
+        rows = []
+        for s in _sets(batch):
+            moved, last = _moved(s) if len(s) else (0, 0)
+            rows.append((len(s), int(_set_id(s)[0]) if len(s) else None, last, moved - _prefix_size(len(s)) if len(s) else 0))
+        sizes, ids, last, spare = zip(*rows) if rows else ((), (), (), ())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(last, pa.int32()), pa.array(spare, pa.int64())],
+            ["doc_id", "n_shingles", "set_id", "last_level", "spare"],
         )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = np.frombuffer(rarity.value, np.uint8)
-        tokens, owners, held = [], [], 0
-        for batch in batches:
-            for _, sets in _sets(batch):
-                for s in sets:
-                    if not len(s):
-                        continue
-                    set_id = _signed(scan.mix(scan.mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(s))))
-                    rank = order[(s >> np.uint64(20)) & np.uint64(COUNTERS - 1)]
-                    # s is sorted, so a stable sort orders by rarity, then hash.
-                    prefix = s[np.argsort(rank, kind="stable")[: _prefix_size(len(s))]]
-                    tokens.append(_signed(prefix))
-                    owners.append(np.repeat(set_id, len(prefix)))
-                    held += len(prefix)
-                if held >= POSTINGS_PER_CHUNK:
-                    yield combined(tokens, owners)
-                    tokens, owners, held = [], [], 0
-        if tokens:
-            yield combined(tokens, owners)
-
-    return run
-
-
-def _ties(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(set, other set) edges that connect all sets of a shingle; rows arrive
-    sorted by shingle."""
-    last_key = last_set = None
+
+def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(shingle, set) of the levels that hold each set's prefix; once a task
+    for texts with equal sets."""
+    seen: set[int] = set()
     for batch in batches:
-        keys, sets = (np.asarray(c) for c in batch.columns)
-        if not len(keys):
-            continue
-        same = np.concatenate([[keys[0] == last_key], keys[1:] == keys[:-1]])
-        before = np.concatenate([[last_set if last_set is not None else 0], sets[:-1]])
-        tied = same & (before != sets)
-        last_key, last_set = keys[-1], sets[-1]
-        edges = np.unique(np.stack([sets[tied], before[tied]], 1), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
+        new = {}
+        for s in _sets(batch):
+            if len(s) and (set_id := int(_set_id(s)[0])) not in seen:
+                seen.add(set_id)
+                new[set_id] = s[: _moved(s)[0]].copy()
+        if new:
+            heads = list(new.values())
+            owners = np.repeat(np.array(list(new), np.int64), [len(h) for h in heads])
+            yield pa.RecordBatch.from_arrays([pa.array(_signed(np.concatenate(heads))), pa.array(owners)], ["shingle", "set_id"])
+
+
+def _shared_prefixes(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """(shingle, set_id) of prefix shingles that different sets have."""
+    postings = docs.mapInArrow(_postings, "shingle long, set_id long")
+    shared = stored(
+        postings.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b").select("shingle", "sets"),
+        "ngram_join",
+    )
+    # Unsigned hash order is the order of the sign-flipped value.
+    level = F.least(F.lit(LEVELS - 1), F.floor((F.col("shingle").cast("double") + F.when(F.col("shingle") < 0, 2.0**64).otherwise(0.0)) / _LEVEL_WIDTH)).cast("int")
+    found = postings.join(shared, "shingle").select("shingle", "set_id", "sets", level.alias("level")).join(classes.select("set_id", "last_level", "spare"), "set_id")
+    # Unshared shingles are the rarest of their level. What lies behind the
+    # prefix is therefore the most frequent part of the last level. Rows that
+    # several tasks delivered have one rank.
+    behind = F.dense_rank().over(Window.partitionBy("set_id").orderBy(F.desc("level"), F.desc("sets"), F.desc("shingle")))
+    return found.withColumn("behind", behind).where("level < last_level or behind > spare").select("shingle", "set_id")
 
 
 def similar_links(sets: list[np.ndarray], side: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -239,29 +200,24 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def links(rows: list[tuple]) -> pa.RecordBatch:
         ids = [r[0] for r in rows]
         side = np.array([r[1] for r in rows])
-        found = similar_links([np.frombuffer(r[2], np.uint64) for r in rows], side if rows[0][3] else None) if len(rows) > 1 else []
+        found = similar_links([r[2] for r in rows], side if rows[0][3] else None) if len(rows) > 1 else []
         return pa.RecordBatch.from_arrays([pa.array([ids[i] for i, _ in found], pa.int64()), pa.array([ids[j] for _, j in found], pa.int64())], ["a", "b"])
 
     key, rows = None, []
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("candidates", "first_block", "second_block", "doc_id", "block", "shingles")]
-        for group, x, y, doc, block, shingles in zip(*columns):
+        # Texts travel instead of their shingles, which take twice the room.
+        shingles = list(_sets(batch))
+        columns = [batch.column(c).to_pylist() for c in ("candidates", "first_block", "second_block", "doc_id", "block")]
+        for group, x, y, doc, block, mine in zip(*columns, shingles):
             if (group, x, y) != key:
                 if len(rows) > 1:
                     yield links(rows)
                 key, rows = (group, x, y), []
-            rows.append((doc, block, shingles, x != y))
+            rows.append((doc, block, mine.copy(), x != y))
     if len(rows) > 1:
         yield links(rows)
 
 
-def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row, sets in _sets(batch):
-            part = batch.slice(row, len(sets)).drop_columns(["text"])
-            yield part.append_column("shingles", pa.array([s.tobytes() for s in sets], pa.binary()))
-
-
 def similar_documents(docs: DataFrame) -> DataFrame:
     """Components of documents with similar word shingles.
 
@@ -272,31 +228,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     empty text or one without words has no shingle and links with nothing.
     Rows without an id are left out, since nothing could refer to them.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    described = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, slice int, counts binary"), "ngram_join")
-    sizes = described.where("slice is null").select("doc_id", "n_shingles", "set_id")
-    slices = described.where("slice is not null").select("slice", "counts").repartition("slice").mapInArrow(_add_slices, "slice int, counts binary")
-    rarity = bytearray(COUNTERS)
-    width = COUNTERS // SLICES
-    for k, part in slices.collect():  # one byte a counter, whatever the input
-        rarity[k * width : (k + 1) * width] = part
-    rarity = spark.sparkContext.broadcast(bytes(rarity))
-
-    ties = (
-        docs.mapInArrow(_postings(rarity), "shingle long, set_id long")
-        .repartition("shingle").sortWithinPartitions("shingle")
-        .mapInArrow(_ties, "a long, b long")
-    )
-    candidates = components(ties).select(F.col("node").alias("set_id"), F.col("component").alias("candidates"))
-    classes = stored(sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "ngram_join")
+    sizes = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, last_level int, spare long"), "ngram_join")
+    classes = stored(sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "last_level", "spare"))), "ngram_join")
+    prefixes = stored(_shared_prefixes(docs, classes).distinct(), "ngram_join")
+    # Sets that share a prefix shingle are tied to the first of them.
+    first = prefixes.groupBy("shingle").agg(F.min("set_id").alias("first"))
+    candidates = components(prefixes.join(first, "shingle").select("set_id", "first")).select(F.col("node").alias("set_id"), F.col("component").alias("candidates"))
     members = classes.join(candidates, "set_id")
     volume = members.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     members = members.join(volume, "candidates").select("doc_id", "candidates", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"))
     others = F.explode(F.expr("transform(sequence(0, cast(blocks as int) - 1), i -> struct(least(i, block) as first_block, greatest(i, block) as second_block))"))
     links = (
-        docs.join(members, "doc_id").mapInArrow(_with_shingles, "doc_id long, candidates long, blocks long, block int, shingles binary")
-        .select("doc_id", "candidates", "block", "shingles", others.alias("pair")).select("doc_id", "candidates", "block", "shingles", "pair.*")
+        docs.join(members, "doc_id")
+        .select("doc_id", "candidates", "block", "text", others.alias("pair")).select("doc_id", "candidates", "block", "text", "pair.*")
         .repartition("candidates", "first_block", "second_block").sortWithinPartitions("candidates", "first_block", "second_block")
         .mapInArrow(_verify, "a long, b long")
     )

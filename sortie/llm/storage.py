@@ -2,20 +2,41 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sortie.config import new_run_dir
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+@contextmanager
+def _shuffles_end_with_the_write(spark: SparkSession) -> Iterator[None]:
+    """Spark drops a write's shuffle files as soon as it is done, not when the
+    driver next collects its garbage."""
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` once to the shared work folder and reads it back, so that
     later steps neither repeat its work nor depend on the executors that did it."""
     spark = df.sparkSession
     path = new_run_dir(spark, name)
-    df.write.parquet(path)
+    with _shuffles_end_with_the_write(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
