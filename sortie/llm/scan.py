@@ -75,7 +75,8 @@ def byte_sums(data: np.ndarray) -> np.ndarray:
 
 class Words:
     """Words of a run of documents: byte ``start`` and ``end``, ``hash``, and
-    ``first``: for each document the index of its first word, plus the total."""
+    ``first``: for each document the index of its first word, plus the total.
+    ``starting`` gives the hash of each word's first bytes."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         n = len(data)
@@ -93,9 +94,14 @@ class Words:
         sums = np.zeros(n + 1, np.uint64)
         power, inverse = powers(n + 1)
         np.cumsum(_BYTE_VALUE[data] * power[:n], out=sums[1:])
-        self.hash = mix((sums[self.end] - sums[self.start]) * inverse[self.start])
+        self._sums, self._inverse = sums, inverse
+        self.hash = self.starting(self.end - self.start)
         self.first = np.searchsorted(self.start, offsets)
 
+    def starting(self, n: np.ndarray) -> np.ndarray:
+        """Hash of each word's first ``n`` bytes."""
+        return mix((self._sums[self.start + n] - self._sums[self.start]) * self._inverse[self.start])
+
 
 def shingles(words: Words, size: int) -> Iterator[np.ndarray]:
     """For each document the sorted distinct hashes of its ``size``-word
