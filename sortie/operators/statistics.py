@@ -179,7 +179,7 @@ def normal_error_values(clean: DataFrame) -> DataFrame:
     return clean.where(is_normal_code("labels") & err.isNotNull()).select("vehicle_id", err.alias("x"))
 
 
-def sigma_clip(values: DataFrame, keys: Sequence[str] = ("vehicle_id",), sigmas: float = 3.0, max_rounds: int = 1000) -> DataFrame:
+def sigma_clip(values: DataFrame, keys: Sequence[str] = ("vehicle_id",), sigmas: float = 3.0) -> DataFrame:
     """Iterative sigma clipping per group of ``x`` values: each round drops
     values with ``|x - mean| > sigmas * sd`` (population sd) and the rounds
     repeat until one drops nothing.
@@ -198,12 +198,15 @@ def sigma_clip(values: DataFrame, keys: Sequence[str] = ("vehicle_id",), sigmas:
 
     def stats(v: DataFrame) -> DataFrame:
         return v.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("_n"), F.avg("x").alias("_m"), F.stddev_pop("x").alias("_s")
+            F.count(F.lit(1)).alias("_n"),
+            # Equal values are their own mean, which a rounded average may miss.
+            F.when(F.min("x") == F.max("x"), F.min("x")).otherwise(F.avg("x")).alias("_m"),
+            F.when(F.min("x") == F.max("x"), F.lit(0.0)).otherwise(F.stddev_pop("x")).alias("_s"),
         )
 
     vals = values.select(*keys, "x").checkpoint()
     state = stats(vals).withColumn("_rounds", F.lit(0).cast("long")).checkpoint()
-    for _ in range(max_rounds):
+    while True:  # ends, since every further round drops a value
         kept = vals.join(state.select(*keys, "_m", "_s"), keys).where(
             F.abs(F.col("x") - F.col("_m")) <= F.lit(sigmas) * F.col("_s")
         )

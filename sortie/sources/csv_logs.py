@@ -21,13 +21,17 @@ from pyspark.sql import functions as F
 
 from sortie.schema import LOGGER_COLUMNS
 
-DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^NaN$"
-LABEL_PATTERN = r"^[+-]?[0-9]+(\.0+)?$"
+DOUBLE_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^NaN\z"
+LABEL_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 REQUIRED = LOGGER_COLUMNS
 
 
 def _strip_cr(line):
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
+
+
+def _label_code(text):
+    return F.regexp_extract(text, r"^([+-]?[0-9]+)", 1).try_cast("long")
 
 
 def headers(log_lines: DataFrame) -> DataFrame:
@@ -91,6 +95,10 @@ def check_lines(log_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.lit(None).cast("long").alias("line_no"),
         F.concat(F.lit("missing_columns:"), F.array_join("_missing", ",")).alias("reason"),
     )
+    headless = log_lines.select("flight_id").distinct().join(h.select("flight_id"), "flight_id", "left_anti")
+    rejected = rejected.unionByName(
+        headless.select("flight_id", F.lit(None).cast("long").alias("line_no"), F.lit("missing_header").alias("reason"))
+    )
     accepted = h.where(F.size("_missing") == F.lit(0)).select("flight_id", "_width", "_pos")
 
     text = _strip_cr(F.col("line"))
@@ -111,7 +119,8 @@ def check_lines(log_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     doubles = F.slice("_vals", 1, len(REQUIRED) - 1)
     label = F.element_at("_vals", len(REQUIRED))
     parses = F.forall(doubles, lambda v: (v == F.lit("")) | v.rlike(DOUBLE_PATTERN)) & (
-        (label == F.lit("")) | label.rlike(LABEL_PATTERN)
+        # A code too long for a number is no code.
+        (label == F.lit("")) | (label.rlike(LABEL_PATTERN) & _label_code(label).isNotNull())
     )
     reason = (
         F.when(F.col("_comment"), F.lit("comment"))
@@ -123,7 +132,7 @@ def check_lines(log_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         v = F.element_at(F.col("_vals"), i + 1)
         ok = F.col("reason").isNull() & (v != F.lit(""))
         if c == "labels":
-            return F.when(ok, F.regexp_extract(v, r"^([+-]?[0-9]+)", 1).cast("long")).alias(c)
+            return F.when(ok, _label_code(v)).alias(c)
         return F.when(ok, v.cast("double")).alias(c)
 
     checked = data.withColumn("reason", reason).select(
