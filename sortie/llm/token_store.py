@@ -2,11 +2,12 @@
 
 A shard file holds, all little-endian:
 
-    magic "SRTOKEN1", then the counts of rows, distinct keys and hash levels (u64)
+    magic "SRTOKEN1", then the counts of rows, distinct keys and hash levels and
+    the bytes of an id (u64)
     row keys (i64), row starts in the payload (u64, one more than rows)
     hash level sizes in bits (u64), level bits and their running counts
     per slot: a fingerprint of the key (u32) and the key's first row (u32)
-    payload: the ids of all rows (u32)
+    payload: the ids of all rows (u16 if all of them fit, else u32)
 
 The slots form a minimal perfect hash: a key takes the first level at which no
 other key shares its bit, and its slot is the number of bits set before. A key
@@ -90,15 +91,17 @@ class KeyIndex:
         return np.where(known, self.rows[slot].astype(np.int64), -1)
 
 
-def _shard_bytes(keys: np.ndarray, lengths: np.ndarray, ids: list[bytes]) -> Iterator[bytes]:
+def _shard_bytes(keys: np.ndarray, lengths: np.ndarray, ids: list[np.ndarray]) -> Iterator[bytes]:
     distinct, first = np.unique(keys, return_index=True)
     index = KeyIndex.build(distinct, first)
-    yield MAGIC + np.array([len(keys), len(distinct), len(index.sizes)], "<u8").tobytes()
+    width = 2 if all(int(part.max()) < 1 << 16 for part in ids) else 4
+    yield MAGIC + np.array([len(keys), len(distinct), len(index.sizes), width], "<u8").tobytes()
     yield keys.astype("<i8").tobytes()
     yield np.concatenate([[0], np.cumsum(lengths)]).astype("<u8").tobytes()
     yield index.sizes.astype("<u8").tobytes() + index.bits.tobytes()
     yield index.fingerprints.astype("<u4").tobytes() + index.rows.astype("<u4").tobytes()
-    yield from ids
+    for part in ids:
+        yield part.astype(f"<u{width}").tobytes()
 
 
 class Shard:
@@ -109,13 +112,13 @@ class Shard:
         if bytes(self.data[:8]) != MAGIC:
             raise ValueError("not a token shard")
         self.at = 8
-        rows, keys, levels = self._read("<u8", 3).tolist()
+        rows, keys, levels, width = self._read("<u8", 4).tolist()
         self.keys = self._read("<i8", rows)
         self.starts = self._read("<u8", rows + 1).astype(np.int64)
         sizes = self._read("<u8", levels)
         bits = self._read("u1", int(sizes.sum()) // 8)
         self.index = KeyIndex(sizes, bits, self._read("<u4", keys), self._read("<u4", keys))
-        self.ids = self._read("<u4", int(self.starts[-1]))
+        self.ids = self._read(f"<u{width}", int(self.starts[-1]))
 
     def _read(self, kind: str, n: int) -> np.ndarray:
         out = np.frombuffer(self.data, kind, n, self.at)
@@ -123,7 +126,7 @@ class Shard:
         return out
 
     def row(self, row: int) -> np.ndarray:
-        return self.ids[self.starts[row] : self.starts[row + 1]]
+        return self.ids[self.starts[row] : self.starts[row + 1]].astype("<u4")
 
     def get(self, key: int) -> np.ndarray | None:
         """The ids stored under a key (of its first row, if it has several)."""
@@ -154,8 +157,9 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = END
         for batch in batches:
             keys.append(np.asarray(batch.column("doc_id")))
             for found in encoder.documents(batch.column("text")):
-                ids.append(np.append(found, np.uint32(end_id)).astype("<u4").tobytes())
-                lengths.append(len(ids[-1]) // 4)
+                ids.append(np.append(found, np.uint32(end_id)))
+                ids[-1] = ids[-1].astype(np.uint16) if ids[-1].max() < 1 << 16 else ids[-1]
+                lengths.append(len(ids[-1]))
         if not lengths:
             return
         all_keys = np.concatenate(keys)
@@ -185,7 +189,7 @@ def read_tokens(shards: DataFrame) -> DataFrame:
                 # Rows of one key follow each other from the one the index names.
                 row = row + np.arange(len(row)) - np.searchsorted(shard.keys, shard.keys)
                 starts, ends = shard.starts[row], shard.starts[row + 1]
-                sums = [zlib.crc32(shard.ids[a:b]) for a, b in zip(starts, ends)]
+                sums = [zlib.crc32(shard.row(r)) for r in row.tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(shard.keys), pa.array(starts + before), pa.array(ends - starts), pa.array(sums, pa.int64())], ["doc_id", "start", "n_tokens", "ids_crc32"]
                 )
