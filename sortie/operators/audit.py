@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sortie.config import MAX_GAP_TICKS, TICKS_PER_SECOND
@@ -59,16 +59,25 @@ def flight_label_distribution(frames: DataFrame) -> DataFrame:
     return label_distribution(frames, KEYS).select("flight_id", "labels", "record_count", "percentage")
 
 
-def timing_audit(frames: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Sampling statistics per flight: frames, least and greatest step, and
-    the mean step (2 dp). Steps stay in ticks despite the column names."""
-    d = frame_deltas(frames, keys)
-    return d.groupBy(*keys).agg(
+def _sampling_statistics() -> list[Column]:
+    return [
         F.count(F.lit(1)).alias("total_sampled_records"),
         F.min("delta").alias("min_time_gap_ms"),
         F.max("delta").alias("max_time_gap_ms"),
         round_half_away(F.avg("delta"), 2).alias("avg_sensor_period_ms"),
-    )
+    ]
+
+
+def timing_audit(frames: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Sampling statistics per flight: frames, least and greatest step, and
+    the mean step (2 dp). Steps stay in ticks despite the column names."""
+    return frame_deltas(frames, keys).groupBy(*keys).agg(*_sampling_statistics())
+
+
+def fleet_timing_audit(frames: DataFrame) -> DataFrame:
+    """:func:`timing_audit` of all flights in one row. Steps are taken within
+    flights, never from one flight to the next."""
+    return frame_deltas(frames).agg(*_sampling_statistics())
 
 
 def inter_sample_deltas(frames: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -51,9 +51,15 @@ def frame_deltas(
     Also adds ``chunk_id``, the time chunk the frame was ordered in, which
     later per-second groupings reuse so they need no new shuffle.
     """
-    df = distinct_frames(frames, keys, tiebreak) if dedupe else frames
-    df = df.withColumn(CHUNK, time_chunk("timestamp", chunk_ticks))
-    df = with_neighbour(df, keys, CHUNK, ["timestamp", *tiebreak], ["timestamp"], "_prev")
+    df = frames.withColumn(CHUNK, time_chunk("timestamp", chunk_ticks))
+    # A chunk ends with its greatest timestamp. Copies cannot change that, so it
+    # is aggregated straight from the input, before any shuffle.
+    edges = df.groupBy(*keys, CHUNK).agg(F.max("timestamp").alias("timestamp"))
+    if dedupe:
+        # Copies share their timestamp and so their chunk: one shuffle by chunk
+        # serves both their removal and the ordering.
+        df = distinct_frames(df.repartition(*keys, CHUNK), [*keys, CHUNK], tiebreak)
+    df = with_neighbour(df, keys, CHUNK, ["timestamp", *tiebreak], ["timestamp"], "_prev", edges=edges)
     return (
         df.withColumn("prev_timestamp", F.col("_prev.timestamp"))
         .withColumn("delta", F.col("timestamp") - F.col("prev_timestamp"))

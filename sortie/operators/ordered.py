@@ -62,12 +62,17 @@ def with_neighbour(
     out: str,
     direction: str = "previous",
     span: int = CHUNKS_PER_SPAN,
+    edges: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: a struct of ``values`` from the previous (or next) row of
     the same ``keys`` in ``order`` (ascending, NULL last), or NULL if none.
 
     ``order`` must be a total order within ``keys``, and ``chunk`` must never
     decrease along it. Keys must not be NULL.
+
+    ``edges`` may give the ``values`` of each chunk's last (or first) row, one
+    row per ``keys`` and ``chunk``, where they come cheaper than from ordering
+    the rows.
     """
     keys = list(keys)
     previous = direction == "previous"
@@ -79,14 +84,12 @@ def with_neighbour(
         "_nb_local", shift(payload).over(Window.partitionBy(*keys, chunk).orderBy(*_sort(order)))
     )
 
-    # The last (or first) row of each chunk, handed to the next (or previous)
-    # chunk. Grouping the windowed rows reuses the window's partitioning, so
-    # the input is shuffled once and both branches share that exchange.
-    chunks = (
-        local.groupBy(*keys, chunk)
-        .agg(edge_by(payload, _order_key(order)).alias("_nb_edge"))
-        .withColumn("_nb_span", floor_div(chunk, span))
-    )
+    # The last (or first) row of each chunk, handed to the next (or previous) chunk.
+    if edges is None:
+        chunks = local.groupBy(*keys, chunk).agg(edge_by(payload, _order_key(order)).alias("_nb_edge"))
+    else:
+        chunks = edges.select(*keys, chunk, payload.alias("_nb_edge"))
+    chunks = chunks.withColumn("_nb_span", floor_div(chunk, span))
     chunks = chunks.withColumn(
         "_nb_in_span",
         shift("_nb_edge").over(Window.partitionBy(*keys, "_nb_span").orderBy(chunk)),

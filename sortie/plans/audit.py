@@ -32,6 +32,18 @@ def raw_health_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(run_raw_health_audit(spark, data_dir)["timing"])
 
 
+def timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sampling of all raw frames in one row."""
+    return audit.fleet_timing_audit(raw_frames(spark, data_dir))
+
+
+def lineage_by_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw, repeated, post-gap and validated frames per vehicle. A frame counts
+    for the vehicle it names; its step is taken within its whole flight."""
+    deltas = cleaning.frame_deltas(raw_frames(spark, data_dir))
+    return cleaning.lineage_of_deltas(deltas, keys=["vehicle_id"]).drop("removed_records", "anomalous_ticks")
+
+
 def fleet_lineage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lineage counts summed over flights, with the flight count."""
     per_flight = cleaning.lineage_counts(raw_frames(spark, data_dir))

@@ -26,12 +26,5 @@ WITH frames AS (
     CASE WHEN isnan(total_kinetic_shock_g) THEN NULL ELSE total_kinetic_shock_g END AS shock
   FROM sanitized
   WHERE timestamp IS NOT NULL
-), seconds AS (
-  SELECT flight_id, second_bucket,
-    avg(err) AS err_mean, max(shock) AS shock_max,
-    first(fault_label ORDER BY timestamp, frame_seq) AS first_label
-  FROM clean GROUP BY flight_id, second_bucket
-), manifest AS (
-  SELECT DISTINCT ON (flight_id) * FROM flight_logs ORDER BY flight_id, uploaded_at DESC
 )
 SELECT flight_id, frame_seq, vehicle_id, timestamp, labels, total_kinetic_shock_g FROM clean WHERE shock > 50
