@@ -1,14 +1,15 @@
 """Scores texts with a hierarchical Pitman-Yor language model.
 
-Words are customers of restaurants, one for each frequent preceding word, and
-tables of these are customers of one shared parent restaurant. Seating is
-sampled by Gibbs sweeps that reseat all customers of a dish given everybody
-else; predictive probabilities are averaged over the sweeps. A word after a rare
-word is predicted by the parent alone.
-
-Documents are dealt into blocks. Each block sends its distinct word pairs to the
-restaurants of their words and gets the model's values back, so no task needs
-the whole vocabulary.
+Words are customers of restaurants, one for each preceding word, and tables of
+these are customers of one shared parent restaurant. Seating is sampled by Gibbs
+sweeps that reseat all customers of a dish given everybody else; predictive
+probabilities are averaged over the sweeps. Only a word after one that training
+has not seen is predicted by the parent alone.
+
+Documents are dealt into blocks. Words are numbered by frequency, so that a
+number and a short list tell how often a word occurs. Each block sends its
+distinct word pairs to the tasks that seat their words and gets the model's
+values back, so no task needs the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -21,17 +22,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortie.llm import scan
-from sortie.llm.storage import stored, table
+from sortie.llm.storage import stored, stored_through, table
 
-# A word has a restaurant of its own if it makes at least this share of all
-# training tokens, so there are at most so many restaurants.
-CONTEXT_SHARE = 1 / 250
 DISCOUNT = 0.75
 STRENGTH = 1.0
 SWEEPS = 12
 BURN_IN = 4
 BLOCK_BYTES = 24 << 20
 BATCH_ROWS = 1 << 20
+# A more frequent word is seated in parts of about so many customers, dealt by
+# the word before, so that no task holds all its pairs.
+PART_CUSTOMERS = 1 << 16
+ALONE = 1 - DISCOUNT
+# Customers that a restaurant's own share of tables must outweigh.
+PRIOR_CUSTOMERS = 10
 END = np.uint64(0x00C0FFEE)
 
 
@@ -50,51 +54,82 @@ def _tokens(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]
         yield row, n, owner, token.view(np.int64)
 
 
-def _contexts(token: np.ndarray, owner: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """For each token the number of the frequent word before it, from 1, or 0.
-    A text's first token follows an end."""
-    before = np.concatenate([[END.astype(np.int64)], token[:-1]])
-    if not len(frequent):
-        return np.zeros(len(token), np.int64)
-    at = np.minimum(np.searchsorted(frequent, before), len(frequent) - 1)
-    return np.where(frequent[at] == before, at + 1, 0)
+def _block_tokens(texts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """All tokens of a block's texts, and 1 for each that is learned from."""
+    learned = np.asarray(texts["learned"]).astype(np.int64)
+    parts = [(token, learned[row + owner]) for row, _, owner, token in _tokens(texts["text"])]
+    return tuple(np.concatenate(c) for c in zip(*parts)) if parts else (np.zeros(0, np.int64), np.zeros(0, np.int64))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, _, token in _tokens(batch.column("text")):
-            word, count = np.unique(token, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(count)], ["word", "count"])
+def _count_words(key: tuple, texts: pa.Table) -> pa.Table:
+    token, learned = _block_tokens(texts)
+    word, which = np.unique(token, return_inverse=True)
+    count = np.bincount(which, learned, len(word)).astype(np.int64)
+    return pa.table({"block": np.full(len(word), key[0].as_py(), np.int32), "word": word, "count": count})
+
+
+def _numbered(words: DataFrame) -> DataFrame:
+    """Adds ``number``: the place of each word, the most frequent first, from 0."""
+    row = F.monotonically_increasing_id()  # the partition, and 33 bits for the row in it
+    placed = stored(words.orderBy(F.desc("count"), "word").select("word", "count", row.alias("row")), "language_model")
+    sizes = placed.groupBy(F.shiftright("row", 33).cast("int").alias("part")).agg(F.count("*").alias("n")).orderBy("part").collect()
+    starts, n = [0] * (sizes[-1]["part"] + 1 if sizes else 1), 0
+    for r in sizes:
+        starts[r["part"]], n = n, n + r["n"]
+    start = F.get(F.lit(starts).cast("array<bigint>"), F.shiftright("row", 33).cast("int"))
+    return placed.select("word", (start + F.col("row").bitwiseAND((1 << 33) - 1)).alias("number"))
+
+
+class Frequencies:
+    """How often the word of each number occurs in training: (count, words that
+    occur so often), the highest count first."""
+
+    def __init__(self, counts: list[tuple[int, int]]):
+        self.counts = np.array([*(c for c, _ in counts), 0], np.int64)
+        self.ends = np.cumsum([n for _, n in counts], dtype=np.int64)
+
+    def of(self, number: np.ndarray) -> np.ndarray:
+        """Counts of the words with these numbers; -1 is an unknown word."""
+        return np.where(number < 0, 0, self.counts[np.searchsorted(self.ends, number, side="right")])
+
+    def parts(self, number: np.ndarray) -> np.ndarray:
+        """In how many parts each word is seated."""
+        return 1 + self.of(number) // PART_CUSTOMERS
 
 
 def _pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return scan.mix(word.view(np.uint64) + scan.mix(context.astype(np.uint64)))
+    return scan.mix(word.astype(np.uint64) + scan.mix(context.astype(np.uint64)))
 
 
-def _count_pairs(frequent: np.ndarray):
-    """Distinct (block, context, word) with their training counts."""
+def _look_up(token: np.ndarray, word: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """The value of each token's word, or -1; ``word`` is sorted."""
+    if not len(word):
+        return np.full(len(token), -1, np.int64)
+    at = np.minimum(np.searchsorted(word, token), len(word) - 1)
+    return np.where(word[at] == token, value[at], -1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
 
-        def counted() -> pa.RecordBatch:
-            block, context, word, learned = (np.concatenate(c) for c in zip(*held))
-            _, first, which = np.unique(scan.mix(_pair_key(context, word) + block.astype(np.uint64)), return_index=True, return_inverse=True)
-            count = np.bincount(which, learned, len(first)).astype(np.int32)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(block[first].astype(np.int32)), pa.array(context[first].astype(np.int16)), pa.array(word[first]), pa.array(count)], ["block", "context", "word", "count"]
-            )
+def _before(token: np.ndarray, end: int) -> np.ndarray:
+    """The token before each one. A text's first token follows an end."""
+    return np.concatenate([[end], token[:-1]])
 
-        for batch in batches:
-            blocks, learned = np.asarray(batch.column("block")), np.asarray(batch.column("learned")).astype(np.int64)
-            for row, _, owner, token in _tokens(batch.column("text")):
-                held.append((blocks[row + owner].astype(np.int64), _contexts(token, owner, frequent), token, learned[row + owner]))
-                size += len(token)
-            if size >= 8 * BATCH_ROWS:
-                yield counted()
-                held, size = [], 0
-        if held:
-            yield counted()
+
+def _count_pairs(frequencies: Frequencies, vocabulary: int):
+    """Distinct pairs of known words in a block with their training counts."""
+
+    def run(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
+        token, learned = _block_tokens(texts)
+        order = np.argsort(np.asarray(words["word"]))
+        names, numbers = np.asarray(words["word"])[order], np.asarray(words["number"])[order]
+        context, word = (_look_up(t, names, numbers) for t in (_before(token, END.astype(np.int64)), token))
+        known = (context >= 0) & (word >= 0)
+        context, word, learned = context[known], word[known], learned[known]
+        # In the order of words and contexts, which compresses well.
+        pair, which = np.unique(word * vocabulary + context, return_inverse=True)
+        count = np.bincount(which, learned, len(pair)).astype(np.int32)
+        word, context = np.divmod(pair, max(vocabulary, 1))
+        part = (scan.mix(context.astype(np.uint64)) % frequencies.parts(word).astype(np.uint64)).astype(np.int32)
+        return pa.table({"block": np.full(len(pair), key[0].as_py(), np.int32), "part": part, "context": context, "word": word, "count": count})
 
     return run
 
@@ -115,69 +150,72 @@ def seat(customers: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -
     return tables
 
 
-def _sample(context_counts: np.ndarray, total: int, vocabulary: int):
-    """Gibbs sweeps over words; all rows of a word arrive together. A task sees a
-    random part of each restaurant and scales its table counts up."""
+def _sample(frequencies: Frequencies, total: int, vocabulary: int):
+    """Gibbs sweeps over words; all rows of a word's part arrive together, in an
+    order that mixes frequent and rare words. A task sees a random part of each
+    restaurant and estimates the tables in the rest of it.
+
+    Returns what each pair keeps in its restaurant, for every block that has it,
+    except to the block that has a pair's only customer: that keeps ALONE.
+    Rows of block -1 tell the tables of a context (word -1) and what a word keeps
+    in the parent restaurant (context -1), to be summed up over all tasks.
+    """
 
-    def sweeps(block: np.ndarray, context: np.ndarray, word: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
-        rng = np.random.default_rng(abs(int(word[0])))
-        words, at_word = np.unique(word, return_inverse=True)
-        _, first, pair = np.unique(at_word * 65_536 + context, return_index=True, return_inverse=True)
-        pair_word, pair_context = at_word[first], context[first]
+    def sweeps(block: np.ndarray, part: np.ndarray, context: np.ndarray, word: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        rng = np.random.default_rng(int(word[0]))
+        begins = np.concatenate([[True], (word[1:] != word[:-1]) | (part[1:] != part[:-1])])
+        at_word, words = np.cumsum(begins) - 1, word[begins]
+        _, first, pair = np.unique(_pair_key(context, at_word), return_index=True, return_inverse=True)
+        pair_word = at_word[first]
+        contexts, at = np.unique(context[first], return_inverse=True)
         customers = np.bincount(pair, count, len(first)).astype(np.int64)
-        all_counts = np.bincount(pair_word, customers, len(words))
-        child = pair_context > 0
-        direct = np.bincount(pair_word[~child], customers[~child], len(words))
-        share = np.bincount(pair_context, customers, len(context_counts)) / np.maximum(context_counts, 1)
-        seen = max(all_counts.sum() / max(total, 1), 1e-12)
-        parent = (all_counts + 1 / (vocabulary + 1)) / (total + 1)
-        tables = np.where(customers > 0, 1.0, 0.0)
-        kept, kept_parent, mean_tables, mean_customers, mean_parent_tables = (np.zeros(n) for n in (len(first), len(words), len(first), len(words), len(words)))
-        parent_tables = (all_counts > 0).astype(float)
+        parts, here = frequencies.parts(words), np.bincount(at, customers, len(contexts))
+        elsewhere = np.maximum(frequencies.of(contexts) - here, 0)
+        # Restaurants of like size fill like shares of tables.
+        like = np.log2(np.maximum(here + elsewhere, 1)).astype(np.int64)
+        like_customers = np.maximum(np.bincount(like, here), 1)
+        seen = max(customers.sum() / max(total, 1), 1e-12)
+        parent = (frequencies.of(words) + 1 / (vocabulary + 1)) / (total + 1)
+        tables, parent_tables = (customers > 0).astype(float), np.ones(len(words))
+        kept, kept_parent, mean_tables = np.zeros(len(first)), np.zeros(len(words)), np.zeros(len(first))
         for sweep in range(SWEEPS):
-            restaurant = np.bincount(pair_context, tables, len(context_counts)) / np.maximum(share, 1e-12)
-            opening = (STRENGTH + DISCOUNT * restaurant[pair_context]) * parent[pair_word]
-            tables = np.where(child, seat(np.where(child, customers, 0), opening, rng), 0)
-            guests = direct + np.bincount(pair_word, tables, len(words))
-            weight = (STRENGTH + DISCOUNT * parent_tables.sum() / seen) / (vocabulary + 1)
+            taken = np.bincount(at, tables, len(contexts))
+            usual = (np.bincount(like, taken) / like_customers)[like]
+            restaurant = taken + elsewhere * (taken + PRIOR_CUSTOMERS * usual) / (here + PRIOR_CUSTOMERS)
+            tables = seat(customers, (STRENGTH + DISCOUNT * restaurant[at]) * parent[pair_word], rng)
+            guests = np.bincount(pair_word, tables, len(words)) * parts
+            weight = (STRENGTH + DISCOUNT * (parent_tables / parts).sum() / seen) / (vocabulary + 1)
             parent_tables = seat(guests.astype(np.int64), np.full(len(words), weight), rng)
-            parent = (guests - DISCOUNT * parent_tables + weight) / (STRENGTH + guests.sum() / seen)
+            parent = (guests - DISCOUNT * parent_tables + weight) / (STRENGTH + (guests / parts).sum() / seen)
             if sweep >= BURN_IN:
                 n = SWEEPS - BURN_IN
-                kept += np.where(child, customers - DISCOUNT * tables, 0) / n
-                kept_parent += (guests - DISCOUNT * parent_tables) / n
+                kept += (customers - DISCOUNT * tables) / n
+                kept_parent += (guests - DISCOUNT * parent_tables) / parts / n
                 mean_tables += tables / n
-                mean_customers += guests / n
-                mean_parent_tables += parent_tables / n
-        # Totals are told once a pair and once a word, to be summed up later.
-        lead = np.zeros(len(word), bool)
-        lead[first] = True
-        lead_word = np.zeros(len(word), bool)
-        lead_word[np.unique(at_word, return_index=True)[1]] = True
+        told = (customers[pair] > 0) & ((customers[pair] > 1) | (count == 0))
+        none = lambda rows: np.full(len(rows), -1, np.int64)
         columns = {
-            "block": block, "context": context.astype(np.int16), "word": word, "count": all_counts[at_word].astype(np.int64),
-            "kept": kept[pair].astype(np.float32), "kept_parent": kept_parent[at_word].astype(np.float32),
-            "tables": np.where(lead, mean_tables[pair], 0).astype(np.float32),
-            "customers": np.where(lead_word, mean_customers[at_word], 0), "parent_tables": np.where(lead_word, mean_parent_tables[at_word], 0),
+            "block": [block[told], none(contexts), none(words)], "context": [context[told], contexts, none(words)], "word": [word[told], none(contexts), words],
+            "value": [kept[pair][told], np.bincount(at, mean_tables, len(contexts)), kept_parent],
         }
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+        block, context, word, value = (np.concatenate(c) for c in columns.values())
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (block.astype(np.int32), context, word, value)], list(columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
         for batch in batches:
             if not len(batch):
                 continue
-            new = tuple(np.asarray(c) for c in batch.columns)
-            held.append(new)
-            if sum(len(h[2]) for h in held) >= BATCH_ROWS:
-                block, context, word, count = (np.concatenate(c) for c in zip(*held))
-                cut = int(np.searchsorted(word, word[-1]))  # the last word may go on
+            held.append(tuple(np.asarray(c) for c in batch.columns))
+            if sum(len(h[0]) for h in held) >= BATCH_ROWS:
+                columns = [np.concatenate(c) for c in zip(*held)]
+                last = (columns[1] == columns[1][-1]) & (columns[3] == columns[3][-1])
+                cut = int(np.argmax(last))  # the last part may go on
                 if cut:
-                    yield sweeps(block[:cut], context[:cut].astype(np.int64), word[:cut], count[:cut])
-                    held = [(block[cut:], context[cut:], word[cut:], count[cut:])]
+                    yield sweeps(*(c[:cut] for c in columns))
+                held = [tuple(c[cut:] for c in columns)]
         if held:
-            block, context, word, count = (np.concatenate(c) for c in zip(*held))
-            yield sweeps(block, context.astype(np.int64), word, count)
+            yield sweeps(*(np.concatenate(c) for c in zip(*held)))
 
     return run
 
@@ -192,46 +230,73 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     text is an end alone. Perplexity is ``10 ** (-score / n_tokens)``.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce(learned, F.lit(True)).alias("learned"))
-    words = stored(docs.where("learned").mapInArrow(_count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "language_model")
-    total, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    # No more than 1 / CONTEXT_SHARE words can be so frequent.
-    top = words.where(F.col("count") >= max(1, total * CONTEXT_SHARE)).orderBy("word").collect()
-    frequent = np.array([r["word"] for r in top], np.int64)
-    context_counts = np.array([0, *(r["count"] for r in top)], np.int64)
-
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
-    pairs = stored(dealt.repartition("block").mapInArrow(_count_pairs(frequent), "block int, context short, word long, count int"), "language_model")
-    model = stored(
-        pairs.repartition("word").sortWithinPartitions("word").mapInArrow(
-            _sample(context_counts, total, vocabulary),
-            "block int, context short, word long, count long, kept float, kept_parent float, tables float, customers double, parent_tables double",
-        ),
-        "language_model",
+
+    found = stored(dealt.select("block", "text", "learned").groupBy("block").applyInArrow(_count_words, "block int, word long, count long"), "language_model")
+    counts = stored(found.groupBy("word").agg(F.sum("count").alias("count")).where("count > 0"), "language_model")
+    # With n tokens there are no more than sqrt(2 n) different counts.
+    frequencies = Frequencies([tuple(r) for r in counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).collect()])
+    total, vocabulary = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    words = stored(found.select("block", "word").join(_numbered(counts), "word"), "language_model")
+
+    pairs = dealt.select("block", "text", "learned").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
+        _count_pairs(frequencies, vocabulary), "block int, part int, context long, word long, count int"
+    )
+    seated = lambda pairs: pairs.repartition("word", "part").sortWithinPartitions(F.xxhash64("word", "part"), "word", "part").mapInArrow(
+        _sample(frequencies, total, vocabulary), "block int, context long, word long, value double"
     )
-    tables = np.zeros(len(context_counts))
-    for context, n in model.groupBy("context").agg(F.sum(F.col("tables").cast("double"))).collect():
-        tables[context] = n
-    customers, parent_tables = (x or 0.0 for x in model.agg(F.sum("customers"), F.sum("parent_tables")).first())
-    unseen = (STRENGTH + DISCOUNT * parent_tables) / (vocabulary + 1)
+    model = stored_through(pairs, seated, "language_model")
+    told = lambda column: F.coalesce(F.sum(F.when(F.col(column) >= 0, F.col("value"))), F.lit(0.0))
+    known = stored(model.where("block < 0").groupBy(F.greatest("context", "word").alias("number")).agg(told("word").alias("value"), told("context").alias("tables")), "language_model")
+    # Every table is a customer of the parent restaurant.
+    customers, kept_parents = (x or 0.0 for x in known.agg(F.sum("tables"), F.sum("value")).first())
+    unseen = (STRENGTH + customers - kept_parents) / (vocabulary + 1)
 
     def score(key: tuple, texts: pa.Table, values: pa.Table) -> pa.Table:
-        keys = _pair_key(np.asarray(values["context"]).astype(np.int64), np.asarray(values["word"]))
+        name, context, word, value, tables = (np.asarray(values[c]) for c in ("name", "context", "word", "value", "tables"))
+        single = np.flatnonzero(context < 0)
+        single = single[np.argsort(name[single])]
+        names, numbers, kept_parent, tables = name[single], word[single], np.append(value[single], 0), np.append(tables[single], 0)
+        pairs = np.flatnonzero(context >= 0)
+        keys = _pair_key(context[pairs], word[pairs])
         order = np.argsort(keys)
-        keys, count, kept, kept_parent = keys[order], *(np.asarray(values[c])[order] for c in ("count", "kept", "kept_parent"))
+        keys, kept = np.append(keys[order], np.uint64(2**64 - 1)), np.append(value[pairs][order], 0)
+        every = np.arange(len(names))
+        end = _look_up(np.array([END]).view(np.int64), names, every)[0]
+
+        def looked_up(token: np.ndarray) -> tuple[np.ndarray, ...]:
+            """Places of the tokens and of those before them, keys of the pairs,
+            their places, and whether the model has told of them."""
+            at = _look_up(token, names, every)
+            before = _before(at, end)
+            pair = _pair_key(numbers[before], numbers[at])
+            place = np.searchsorted(keys, pair)
+            return at, before, pair, place, keys[place] == pair
+
+        alone = [np.zeros(0, np.uint64)]
+        learned = np.asarray(texts["learned"])
+        for row, _, owner, token in _tokens(texts["text"]):
+            _, _, pair, _, told = looked_up(token)
+            alone.append(pair[~told & learned[row + owner]])
+        alone = np.append(np.sort(np.concatenate(alone)), np.uint64(2**64 - 1))
+        counts = np.append(frequencies.of(numbers), 0)
+        numbers = np.append(numbers, -1)
         parts = []
         for row, n, owner, token in _tokens(texts["text"]):
-            context = _contexts(token, owner, frequent)
-            at = np.searchsorted(keys, _pair_key(context, token))
-            parent = (kept_parent[at].astype(float) + unseen) / (STRENGTH + customers)
-            own = (kept[at].astype(float) + (STRENGTH + DISCOUNT * tables[context]) * parent) / (STRENGTH + context_counts[context])
-            base = np.log10((count[at] + 0.1) / (total + 0.1 * (vocabulary + 1)))
-            columns = [np.bincount(owner, minlength=n), np.bincount(owner, count[at] > 0, n).astype(np.int64), np.bincount(owner, base, n), np.bincount(owner, np.log10(np.where(context > 0, own, parent)), n)]
+            at, before, pair, place, told = looked_up(token)
+            parent = (kept_parent[at] + unseen) / (STRENGTH + customers)
+            own = np.where(told, kept[place], np.where(alone[np.searchsorted(alone, pair)] == pair, ALONE, 0))
+            own = (own + (STRENGTH + DISCOUNT * tables[before]) * parent) / (STRENGTH + counts[before])
+            base = np.log10((counts[at] + 0.1) / (total + 0.1 * (vocabulary + 1)))
+            columns = [np.bincount(owner, minlength=n), np.bincount(owner, at >= 0, n).astype(np.int64), np.bincount(owner, base, n), np.bincount(owner, np.log10(own), n)]
             parts.append(pa.Table.from_arrays([texts["doc_id"].slice(row, n), texts["learned"].slice(row, n), *map(pa.array, columns)], ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"]))
         return pa.concat_tables(parts)
 
-    scored = dealt.groupBy("block").cogroup(model.select("block", "context", "word", "count", "kept", "kept_parent").groupBy("block")).applyInArrow(
+    singles = words.join(known, "number").select("block", F.col("word").alias("name"), F.lit(-1).cast("long").alias("context"), F.col("number").alias("word"), "value", "tables")
+    values = singles.union(model.where("block >= 0").select("block", F.lit(0).cast("long"), "context", "word", "value", F.lit(0.0)))
+    scored = dealt.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
     )
     return scored.select("doc_id", "learned", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +40,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     with _shuffles_end_with_the_write(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stored_through(df: DataFrame, step: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """Stores ``step`` of the stored ``df``, then removes what was stored of
+    ``df`` itself."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    with _shuffles_end_with_the_write(spark):
+        df.write.parquet(path)
+    result = stored(step(spark.read.schema(df.schema).parquet(path)), name)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    return result

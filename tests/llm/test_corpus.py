@@ -223,6 +223,17 @@ def test_language_model_beats_its_base_on_unseen_texts(spark, empty):
     assert language_model.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_every_preceding_word_predicts_the_next(spark):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(7)
+    # 600 word pairs, each far below a hundredth of all words.
+    data = spark.createDataFrame([(i, " ".join(f"le{k} ri{k}" for k in rng.choices(range(600), k=30))) for i in range(400)], "doc_id long, text string")
+    rows = [r for r in language_model.score_texts(data, F.col("doc_id") % 5 != 0).collect() if not r["learned"]]
+    # Half of the words follow from the one before.
+    assert sum(r["score"] for r in rows) > 0.65 * sum(r["base_score"] for r in rows)
+
+
 def test_licence_families_are_named(spark, docs):
     lines = {1: "This software is licensed under the terms of the MIT license", 2: "Licensed under the Apache License, Version 2.0", 3: "We sell fishing licences.", 4: None}
     texts = spark.createDataFrame([(k, None if v is None else f"kasa\n{v}\nloter") for k, v in lines.items()], "doc_id long, text string")
