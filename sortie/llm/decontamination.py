@@ -2,9 +2,9 @@
 
 A seed is a hash of some words of a short window; a fixed mask says which. The
 words that a mask skips may differ, so a replaced word spoils only the windows
-that look at it. Every window of an item is hashed and every second window of a
-document, which still meets every passage. Where a seed matches, the document's
-words are laid beside the item's and compared one by one.
+that look at it. Every window of items and documents is hashed, and however the
+replaced words of a passage lie, some window looks at none of them. Where a seed
+matches, the document's words are laid beside the item's and compared one by one.
 
 Everything runs as DataFrame expressions.
 """
@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 
 from sortie.llm.storage import stored, table
 
-# Word positions that each mask looks at.
-MASKS = ((0, 1, 3, 4, 6, 7), (0, 2, 3, 5, 7, 8))
-SPAN = 9
-STRIDE = 2
+# Word positions that each mask looks at. With the first alone, 15 words of which
+# every fourth is replaced would have no seed.
+MASKS = ((0, 1, 2, 3), (0, 1, 2, 4))
+# Shorter items match nothing.
+LEAST_WORDS = 9
 # A passage is a stretch of so many words, or a whole shorter item, of which at
 # least this share stands at its place in the document.
 PASSAGE_WORDS = 20
@@ -33,10 +34,13 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def _seeds(stride: int) -> Column:
-    """(word position, seed) of every ``stride``-th window of the column ``words``."""
-    hashes = ", ".join(f"struct(i as at, xxhash64({k}, {', '.join(f'words[i + {p}]' for p in mask)}) as seed)" for k, mask in enumerate(MASKS))
-    return F.expr(f"flatten(transform(if(size(words) >= {SPAN}, sequence(0, size(words) - {SPAN}, {stride}), array()), i -> array({hashes})))")
+def _seeds() -> Column:
+    """(word position, seed) of every window of the column ``words``."""
+    windows = (
+        f"transform(if(size(words) > {mask[-1]}, sequence(0, size(words) - {mask[-1] + 1}), array()), i -> struct(i as at, xxhash64({k}, {', '.join(f'words[i + {p}]' for p in mask)}) as seed))"
+        for k, mask in enumerate(MASKS)
+    )
+    return F.expr(f"concat({', '.join(windows)})")
 
 
 def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -49,11 +53,11 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     chance and match nothing, as do null and empty texts.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = stored(items.where("item_id is not null").select("item_id", words(F.col("text")).alias("words")).where(F.size("words") >= SPAN).distinct(), "decontamination")
-    item_seeds = stored(items.select("item_id", F.size("words").alias("n"), F.explode(_seeds(1)).alias("s")).select("item_id", "n", F.col("s.at").alias("item_at"), "s.seed"), "decontamination")
+    items = stored(items.where("item_id is not null").select("item_id", words(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS).distinct(), "decontamination")
+    item_seeds = stored(items.select("item_id", F.size("words").alias("n"), F.explode(_seeds()).alias("s")).select("item_id", "n", F.col("s.at").alias("item_at"), "s.seed"), "decontamination")
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
-    doc_seeds = docs.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", F.explode(_seeds(STRIDE)).alias("s")).select("doc_id", "s.at", "s.seed")
+    doc_seeds = docs.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", F.explode(_seeds()).alias("s")).select("doc_id", "s.at", "s.seed")
     hits = doc_seeds.join(item_seeds, "seed").select("doc_id", "item_id", "n", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
     hits = stored(hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n", "first_word")).alias("hits")), "decontamination")
 

@@ -3,6 +3,8 @@ accuracy. All texts, vectors and chat turns are made up for the tests."""
 
 from __future__ import annotations
 
+import itertools
+import math
 import os
 import random
 import re
@@ -125,6 +127,22 @@ def test_passages_with_replaced_words_are_found(spark, docs, empty):
     assert decontamination.find_passages(docs, items).count() == decontamination.find_passages(empty, items).count() == 0
 
 
+def test_every_accepted_replacement_leaves_a_seed():
+    for n in range(decontamination.LEAST_WORDS, decontamination.PASSAGE_WORDS + 1):
+        windows = [{i + p for p in mask} for mask in decontamination.MASKS for i in range(n - mask[-1])]
+        for replaced in itertools.combinations(range(n), n - math.ceil(n * decontamination.SIMILARITY)):
+            assert any(w.isdisjoint(replaced) for w in windows), (n, replaced)
+
+
+def test_short_and_much_changed_items_are_found_at_any_place(spark):
+    item = [f"{w}{i}" for i, w in enumerate(WORDS[:15])]
+    changed = [w if i % 4 != 3 else "other" for i, w in enumerate(item)]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(WORDS[20:29]))], "item_id long, text string")
+    leaks = [(k, " ".join(["before"] * k + words)) for k in range(2) for words in (changed + WORDS[20:29],)]
+    found = {(r["doc_id"], r["item_id"], r["matched_words"]) for r in decontamination.find_passages(spark.createDataFrame(leaks, "doc_id long, text string"), items).collect()}
+    assert found == {(k, i, n) for k in range(2) for i, n in ((1, 12), (2, 9))}
+
+
 def test_toxic_words_are_learned(spark, empty):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(WORDS, k=30) + (["vile", "rotten"] if i % 4 == 0 else [])), int(i % 4 == 0)) for i in range(400)]
