@@ -1,7 +1,9 @@
 """Fast exact encoding of many texts with a ``tokenizers`` vocabulary file.
 
 Texts are cut only where no token can cross: before white space, and between
-an ASCII letter and a following ASCII character that is no letter. Equal
+an ASCII letter and a following ASCII character that is no letter. Texts that
+hold one of the vocabulary's added tokens, such as an end mark, are encoded
+whole, because these cuts would go through it. Equal
 chunks encode equally, so each distinct chunk goes through the tokenizer once
 per worker and all others are looked up by hash.
 """
@@ -39,7 +41,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content.encode()) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile(b"|".join(added) or b"(?!)")
         # New chunks are encoded together, joined by a separator that stays a
         # token of its own.
         self.separator = next(
@@ -110,10 +113,11 @@ class Encoder:
         for _, data, offsets in scan.text_runs(texts):
             ids, at = self._run(data, offsets)
             rare = {int(np.searchsorted(offsets, m.start(), side="right")) - 1 for m in _RARE_SPACE_BYTES.finditer(data)}
+            added = {int(np.searchsorted(offsets, m.start(), side="right")) - 1 for m in self.added.finditer(data)}
             for i in range(len(offsets) - 1):
-                if i in rare:
+                if i in rare or i in added:
                     text = data[offsets[i] : offsets[i + 1]].tobytes().decode()
-                    if _RARE_SPACE.search(text):
+                    if i in added or _RARE_SPACE.search(text):
                         yield np.array(self._one(text), np.uint32)
                         continue
                 yield ids[at[i] : at[i + 1]]

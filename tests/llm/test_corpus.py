@@ -13,7 +13,7 @@ import zlib
 import numpy as np
 import pytest
 
-from sortie.llm import chat, components, decontamination, embeddings, language_model, licenses, ngram_join, packing, repeats, suffix_array, token_store, toxicity
+from sortie.llm import chat, components, decontamination, embeddings, language_model, licenses, ngram_join, packing, repeats, suffix_array, token_store, tokens, toxicity
 
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "ru") for b in ("s", "t", "nd") for c in ("a", "er", "ing", "ü")]
 ODD = [None, "", " \n\t", "one", "One two  three", "x" * 150, "ä" * 130]
@@ -196,6 +196,18 @@ def test_token_shards_give_back_every_row(docs, empty, tmp_path):
     assert token_store.read_tokens(token_store.write_tokens(empty, path, str(tmp_path))).count() == 0
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_added_tokens_in_texts_are_encoded_as_one_id(name):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    # End marks inside texts, made up for the test.
+    texts = ["one two", "one<|endoftext|>two", "<|startoftext|> a", "<|endof", "text|>", "b <|endoftext|>", None]
+    tokenizer = Tokenizer.from_file(vocabulary(name))
+    expected = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in tokens.Encoder(vocabulary(name)).documents(pa.array(texts))] == expected
+
+
 def test_near_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(8)
     base = rng.normal(size=(30, 16))
