@@ -270,3 +270,21 @@ def test_licence_families_are_named(spark, docs):
     model = licenses.train(docs)
     found = {r["doc_id"]: (r["paragraph"], r["family"]) for r in licenses.find_licenses(texts, *model).collect()}
     assert found == {1: (1, "MIT"), 2: (1, "Apache-2.0"), 3: (1, "unknown")}
+
+
+def test_common_notices_are_named(spark, docs):
+    notices = [
+        ("The MIT License (MIT)", "MIT"), ("// SPDX-License-Identifier: MIT", "MIT"), (licenses.STATEMENTS["MIT"][5], "MIT"),
+        ("Permission is hereby granted, free of charge, to any person obtaining a copy", "MIT"),
+        (" * it under the terms of the GNU General Public License as published by", "GPL"),
+        ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.", "GPL"),
+        ("# SPDX-License-Identifier: GPL-2.0-or-later", "GPL"), ("# SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+        ('Licensed under the Apache License, Version 2.0 (the "License");', "Apache-2.0"),
+        ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "BSD"),
+        ("SPDX-License-Identifier: BSD-3-Clause", "BSD"), ("This Source Code Form is subject to the terms of the Mozilla Public", "MPL-2.0"),
+        ("SPDX-License-Identifier: CC-BY-SA-4.0", "CC-BY-SA"), ("SPDX-License-Identifier: Artistic-2.0", "unknown"),
+        ("it under the terms of the GNU Lesser General Public License as published by", "unknown"), ("All rights reserved by the city.", "unknown"),
+    ]
+    texts = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(notices)], "doc_id long, text string")
+    found = {r["text"]: r["family"] for r in licenses.find_licenses(texts, *licenses.train(docs)).collect()}
+    assert found == dict(notices)
