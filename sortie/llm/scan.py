@@ -76,12 +76,13 @@ def byte_sums(data: np.ndarray) -> np.ndarray:
 class Words:
     """Words of a run of documents: byte ``start`` and ``end``, ``hash``, and
     ``first``: for each document the index of its first word, plus the total.
-    ``starting`` gives the hash of each word's first bytes."""
+    ``starting`` gives the hash of each word's first bytes. Without ``fold``
+    capitals keep their case; ``apart`` marks the bytes between words."""
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, fold: bool = True, apart: np.ndarray = _SPACE):
         n = len(data)
         solid = np.zeros(n + 1, bool)
-        solid[:n] = ~_SPACE[data]
+        solid[:n] = ~apart[data]
         begins = solid.copy()
         begins[1:] &= ~solid[:-1]
         inner = offsets[(offsets > 0) & (offsets < n)]
@@ -93,7 +94,7 @@ class Words:
         self.end = np.flatnonzero(ends)
         sums = np.zeros(n + 1, np.uint64)
         power, inverse = powers(n + 1)
-        np.cumsum(_BYTE_VALUE[data] * power[:n], out=sums[1:])
+        np.cumsum((_BYTE_VALUE if fold else _RAW_VALUE)[data] * power[:n], out=sums[1:])
         self._sums, self._inverse = sums, inverse
         self.hash = self.starting(self.end - self.start)
         self.first = np.searchsorted(self.start, offsets)
