@@ -130,34 +130,11 @@ def _open_to(proposed: BitTable | None, phrases: Phrases, k: int) -> np.ndarray:
     return part[:n] & part[1 : n + 1]
 
 
-def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, sample: int = SAMPLE) -> DataFrame:
-    """All phrases of one to ``longest`` words (four at most) that occur
-    ``least`` times or more in ``docs`` (doc_id, text, lang) of a language.
-
-    A phrase is words with only blanks between them, lower-cased (A-Z); other
-    white space and any of ``.,;:!?`` end it. Null languages count as ``und``.
-    Returns ``lang``, ``phrase`` (words joined by single spaces; null for the row
-    that tells a language's number of words) and ``count``.
-    """
-    spark = docs.sparkSession
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sample)) == 0)
-    enough = max(least // (2 * sample), 2)
-    proposals = _count(drawn, longest - 1, lambda phrases, k: np.ones(len(phrases.keys[k - 1]), bool)).where(F.col("count") >= enough)
-    bits, before = spark.sparkContext.broadcast(BitTable.of(proposals)), None
-    frequent = None
-    while True:
-
-        def wanted(phrases: Phrases, k: int, bits=bits, before=before) -> np.ndarray:
-            return _open_to(bits.value, phrases, k) & ~_open_to(before and before.value, phrases, k)
-
-        new = stored(_count(docs, longest, wanted).where(F.col("count") >= least), "phrases")
-        frequent = new if frequent is None else frequent.union(new)
-        now = BitTable.of(frequent.where(F.col("key").bitwiseAND(3) < longest - 1))
-        now.words |= bits.value.words
-        if (now.words == bits.value.words).all():
-            break
-        bits, before = spark.sparkContext.broadcast(now), bits
-    known = spark.sparkContext.broadcast(BitTable.of(frequent))
+def _names(docs: DataFrame, longest: int, frequent: DataFrame) -> DataFrame:
+    """(key, lang, phrase, words) of each phrase of ``docs`` that is among
+    ``frequent``, and of some others. Rows without a key tell the number of words
+    in each language."""
+    known = docs.sparkSession.sparkContext.broadcast(BitTable.of(frequent))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         told: set[int] = set()
@@ -187,9 +164,42 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
             yield named
             yield totals
 
-    named = stored(docs.mapInArrow(name, "key long, lang string, phrase string, words long").groupBy("key", "lang", "phrase").agg(F.sum("words").alias("words")), "phrases")
-    totals = named.where("key is null").select("lang", "phrase", F.col("words").alias("count"))
-    return named.join(frequent, "key").select("lang", "phrase", "count").union(totals)
+    return docs.mapInArrow(name, "key long, lang string, phrase string, words long").groupBy("key", "lang", "phrase").agg(F.sum("words").alias("words"))
+
+
+def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, sample: int = SAMPLE) -> DataFrame:
+    """All phrases of one to ``longest`` words (four at most) that occur
+    ``least`` times or more in ``docs`` (doc_id, text, lang) of a language.
+
+    A phrase is words with only blanks between them, lower-cased (A-Z); other
+    white space and any of ``.,;:!?`` end it. Null languages count as ``und``.
+    Returns ``lang``, ``phrase`` (words joined by single spaces; null for the row
+    that tells a language's number of words) and ``count``.
+    """
+    spark = docs.sparkSession
+    drawn = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sample)) == 0)
+    enough = max(least // (2 * sample), 2)
+    proposals = _count(drawn, longest - 1, lambda phrases, k: np.ones(len(phrases.keys[k - 1]), bool)).where(F.col("count") >= enough)
+    bits, before = spark.sparkContext.broadcast(BitTable.of(proposals)), None
+    frequent = None
+    while True:
+
+        def wanted(phrases: Phrases, k: int, bits=bits, before=before) -> np.ndarray:
+            return _open_to(bits.value, phrases, k) & ~_open_to(before and before.value, phrases, k)
+
+        new = stored(_count(docs, longest, wanted).where(F.col("count") >= least), "phrases")
+        frequent = new if frequent is None else frequent.union(new)
+        now = BitTable.of(frequent.where(F.col("key").bitwiseAND(3) < longest - 1))
+        now.words |= bits.value.words
+        if (now.words == bits.value.words).all():
+            break
+        bits, before = spark.sparkContext.broadcast(now), bits
+    # The sample has most phrases; the others are told by all documents.
+    named = stored(_names(drawn, longest, frequent).where("key is not null"), "phrases")
+    unnamed = stored(frequent.join(named, "key", "left_anti"), "phrases")
+    rest = stored(_names(docs, longest, unnamed), "phrases")
+    totals = rest.where("key is null").select("lang", "phrase", F.col("words").alias("count"))
+    return named.join(frequent, "key").union(rest.join(unnamed, "key")).select("lang", "phrase", "count").union(totals)
 
 
 def _cut_scores(phrases: DataFrame) -> DataFrame:
