@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortie.llm import scan
-from sortie.llm.storage import stored, stored_through, table
+from sortie.llm.storage import discard, stored, stored_through, table
 
 DISCOUNT = 0.75
 STRENGTH = 1.0
@@ -68,10 +69,14 @@ def _count_words(key: tuple, texts: pa.Table) -> pa.Table:
     return pa.table({"block": np.full(len(word), key[0].as_py(), np.int32), "word": word, "count": count})
 
 
-def _numbered(words: DataFrame) -> DataFrame:
-    """Adds ``number``: the place of each word, the most frequent first, from 0."""
-    row = F.monotonically_increasing_id()  # the partition, and 33 bits for the row in it
-    placed = stored(words.orderBy(F.desc("count"), "word").select("word", "count", row.alias("row")), "language_model")
+def _ordered(words: DataFrame) -> DataFrame:
+    """``words`` (word, count), the most frequent first, with the ``row`` of each:
+    its partition, and 33 bits for its place there."""
+    return stored(words.orderBy(F.desc("count"), "word").select("word", "count", F.monotonically_increasing_id().alias("row")), "language_model")
+
+
+def _numbered(placed: DataFrame) -> DataFrame:
+    """(word, number) of :func:`_ordered` words: the place of each, from 0."""
     sizes = placed.groupBy(F.shiftright("row", 33).cast("int").alias("part")).agg(F.count("*").alias("n")).orderBy("part").collect()
     starts, n = [0] * (sizes[-1]["part"] + 1 if sizes else 1), 0
     for r in sizes:
@@ -150,13 +155,26 @@ def seat(customers: np.ndarray, opening: np.ndarray, rng: np.random.Generator) -
     return tables
 
 
+def _packed(pair: np.ndarray, value: np.ndarray) -> bytes:
+    """Ascending pairs and their values as compressed planes of like bytes."""
+    planes = (np.ascontiguousarray(c).view(np.uint8).reshape(len(pair), -1).T.tobytes() for c in (np.diff(pair, prepend=0), value.astype(np.float32)))
+    return pa.compress(b"".join(planes), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(pa.decompress(data, 12 * n, "zstd", asbytes=True), np.uint8)
+    read = lambda part, kind: np.ascontiguousarray(part.reshape(-1, n).T).view(kind).ravel()
+    return np.cumsum(read(planes[: 8 * n], np.int64)), read(planes[8 * n :], np.float32)
+
+
 def _sample(frequencies: Frequencies, total: int, vocabulary: int):
     """Gibbs sweeps over words; all rows of a word's part arrive together, in an
     order that mixes frequent and rare words. A task sees a random part of each
     restaurant and estimates the tables in the rest of it.
 
     Returns what each pair keeps in its restaurant, for every block that has it,
-    except to the block that has a pair's only customer: that keeps ALONE.
+    except to the block that has a pair's only customer: that keeps ALONE. The
+    pairs of one block travel packed, ``context`` telling how many they are.
     Rows of block -1 tell the tables of a context (word -1) and what a word keeps
     in the parent restaurant (context -1), to be summed up over all tasks.
     """
@@ -194,12 +212,17 @@ def _sample(frequencies: Frequencies, total: int, vocabulary: int):
                 mean_tables += tables / n
         told = (customers[pair] > 0) & ((customers[pair] > 1) | (count == 0))
         none = lambda rows: np.full(len(rows), -1, np.int64)
-        columns = {
-            "block": [block[told], none(contexts), none(words)], "context": [context[told], contexts, none(words)], "word": [word[told], none(contexts), words],
-            "value": [kept[pair][told], np.bincount(at, mean_tables, len(contexts)), kept_parent],
-        }
-        block, context, word, value = (np.concatenate(c) for c in columns.values())
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (block.astype(np.int32), context, word, value)], list(columns))
+        rows = [none(contexts), none(words)], [contexts, none(words)], [none(contexts), words], [np.bincount(at, mean_tables, len(contexts)), kept_parent]
+        columns = [pa.array(np.concatenate(c)) for c in rows] + [pa.nulls(len(contexts) + len(words), pa.binary())]
+        block, pairs, value = block[told], word[told] * max(vocabulary, 1) + context[told], kept[pair][told]
+        order = np.lexsort((pairs, block))
+        block, pairs, value = block[order], pairs[order], value[order]
+        cuts = np.flatnonzero(np.diff(block, prepend=-1))
+        ends = np.append(cuts[1:], len(block))
+        packed = [_packed(pairs[a:b], value[a:b]) for a, b in zip(cuts.tolist(), ends.tolist())]
+        more = [block[cuts].astype(np.int64), ends - cuts, none(cuts), np.zeros(len(cuts)), pa.array(packed, pa.binary())]
+        columns = [pa.concat_arrays([a, pa.array(b)]) for a, b in zip(columns, more)]
+        return pa.RecordBatch.from_arrays([columns[0].cast(pa.int32()), *columns[1:]], ["block", "context", "word", "value", "pairs"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -239,13 +262,15 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     # With n tokens there are no more than sqrt(2 n) different counts.
     frequencies = Frequencies([tuple(r) for r in counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).collect()])
     total, vocabulary = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    words = stored(found.select("block", "word").join(_numbered(counts), "word"), "language_model")
+    placed = _ordered(counts)
+    words = stored(found.select("block", "word").join(_numbered(placed), "word"), "language_model")
+    discard(found, counts, placed)
 
     pairs = dealt.select("block", "text", "learned").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
         _count_pairs(frequencies, vocabulary), "block int, part int, context long, word long, count int"
     )
     seated = lambda pairs: pairs.repartition("word", "part").sortWithinPartitions(F.xxhash64("word", "part"), "word", "part").mapInArrow(
-        _sample(frequencies, total, vocabulary), "block int, context long, word long, value double"
+        _sample(frequencies, total, vocabulary), "block int, context long, word long, value double, pairs binary"
     )
     model = stored_through(pairs, seated, "language_model")
     told = lambda column: F.coalesce(F.sum(F.when(F.col(column) >= 0, F.col("value"))), F.lit(0.0))
@@ -255,14 +280,16 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     unseen = (STRENGTH + customers - kept_parents) / (vocabulary + 1)
 
     def score(key: tuple, texts: pa.Table, values: pa.Table) -> pa.Table:
-        name, context, word, value, tables = (np.asarray(values[c]) for c in ("name", "context", "word", "value", "tables"))
-        single = np.flatnonzero(context < 0)
-        single = single[np.argsort(name[single])]
-        names, numbers, kept_parent, tables = name[single], word[single], np.append(value[single], 0), np.append(tables[single], 0)
-        pairs = np.flatnonzero(context >= 0)
-        keys = _pair_key(context[pairs], word[pairs])
+        packed = values["pairs"].is_valid()
+        single = values.filter(pc.invert(packed)).sort_by("name")
+        names, numbers, kept_parent, tables = (np.asarray(single[c]) for c in ("name", "word", "value", "tables"))
+        kept_parent, tables = np.append(kept_parent, 0), np.append(tables, 0)
+        parts = values.filter(packed)
+        pairs = [_unpacked(data, n) for data, n in zip(parts["pairs"].to_pylist(), parts["word"].to_pylist())]
+        pair, kept = (np.concatenate(c) for c in zip(*pairs)) if pairs else (np.zeros(0, np.int64), np.zeros(0))
+        keys = _pair_key(*np.divmod(pair, max(vocabulary, 1))[::-1])
         order = np.argsort(keys)
-        keys, kept = np.append(keys[order], np.uint64(2**64 - 1)), np.append(value[pairs][order], 0)
+        keys, kept = np.append(keys[order], np.uint64(2**64 - 1)), np.append(kept[order], 0)
         every = np.arange(len(names))
         end = _look_up(np.array([END]).view(np.int64), names, every)[0]
 
@@ -294,8 +321,8 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
             parts.append(pa.Table.from_arrays([texts["doc_id"].slice(row, n), texts["learned"].slice(row, n), *map(pa.array, columns)], ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"]))
         return pa.concat_tables(parts)
 
-    singles = words.join(known, "number").select("block", F.col("word").alias("name"), F.lit(-1).cast("long").alias("context"), F.col("number").alias("word"), "value", "tables")
-    values = singles.union(model.where("block >= 0").select("block", F.lit(0).cast("long"), "context", "word", "value", F.lit(0.0)))
+    singles = words.join(known, "number").select("block", F.col("word").alias("name"), F.col("number").alias("word"), "value", "tables", F.lit(None).cast("binary").alias("pairs"))
+    values = singles.union(model.where("block >= 0").select("block", F.lit(0).cast("long"), "context", "value", "value", "pairs"))
     scored = dealt.groupBy("block").cogroup(values.groupBy("block")).applyInArrow(
         score, "doc_id long, learned boolean, n_tokens long, n_known long, base_score double, score double"
     )

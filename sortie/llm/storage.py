@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sortie.config import new_run_dir
 
+# Folders of the tables stored by this process.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -39,17 +42,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     with _shuffles_end_with_the_write(spark):
         df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    result = spark.read.schema(df.schema).parquet(path)
+    _folders[result] = path
+    return result
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes tables that :func:`stored` wrote and that no result still to be
+    computed reads."""
+    for df in tables:
+        spark = df.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_folders.pop(df))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def stored_through(df: DataFrame, step: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
     """Stores ``step`` of the stored ``df``, then removes what was stored of
     ``df`` itself."""
-    spark = df.sparkSession
-    path = new_run_dir(spark, name)
-    with _shuffles_end_with_the_write(spark):
-        df.write.parquet(path)
-    result = stored(step(spark.read.schema(df.schema).parquet(path)), name)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    before = stored(df, name)
+    result = stored(step(before), name)
+    discard(before)
     return result
