@@ -107,16 +107,8 @@ def _pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _look_up(token: np.ndarray, word: np.ndarray, value: np.ndarray) -> np.ndarray:
-    """The value of each token's word, or -1; ``word`` is sorted."""
-    if not len(word):
-        return np.full(len(token), -1, np.int64)
-    at = np.minimum(np.searchsorted(word, token), len(word) - 1)
-    return np.where(word[at] == token, value[at], -1)
-
-
-def _before(token: np.ndarray, end: int) -> np.ndarray:
-    """The token before each one. A text's first token follows an end."""
-    return np.concatenate([[end], token[:-1]])
+    """The value of each token's word, or -1; ``word`` is sorted as unsigned."""
+    return np.append(value, -1)[scan.Sorted(word.view(np.uint64)).find(token.view(np.uint64))]
 
 
 def _count_pairs(frequencies: Frequencies, vocabulary: int):
@@ -124,17 +116,20 @@ def _count_pairs(frequencies: Frequencies, vocabulary: int):
 
     def run(key: tuple, texts: pa.Table, words: pa.Table) -> pa.Table:
         token, learned = _block_tokens(texts)
-        order = np.argsort(np.asarray(words["word"]))
-        names, numbers = np.asarray(words["word"])[order], np.asarray(words["number"])[order]
-        context, word = (_look_up(t, names, numbers) for t in (_before(token, END.astype(np.int64)), token))
+        names = np.asarray(words["word"]).view(np.uint64)
+        order = np.argsort(names)
+        # The end stands first, so that the first text's first token follows one.
+        word = _look_up(np.append(END.astype(np.int64), token), names[order], np.asarray(words["number"])[order])
+        context, word = word[:-1], word[1:]
         known = (context >= 0) & (word >= 0)
         context, word, learned = context[known], word[known], learned[known]
         # In the order of words and contexts, which compresses well.
         pair, which = np.unique(word * vocabulary + context, return_inverse=True)
         count = np.bincount(which, learned, len(pair)).astype(np.int32)
         word, context = np.divmod(pair, max(vocabulary, 1))
-        part = (scan.mix(context.astype(np.uint64)) % frequencies.parts(word).astype(np.uint64)).astype(np.int32)
-        return pa.table({"block": np.full(len(pair), key[0].as_py(), np.int32), "part": part, "context": context, "word": word, "count": count})
+        part = scan.mix(context.astype(np.uint64)) % frequencies.parts(word).astype(np.uint64)
+        seat = scan.mix((word.astype(np.uint64) << np.uint64(24)) + part).view(np.int64)
+        return pa.table({"block": np.full(len(pair), key[0].as_py(), np.int32), "seat": seat, "context": context, "word": word, "count": count})
 
     return run
 
@@ -179,9 +174,9 @@ def _sample(frequencies: Frequencies, total: int, vocabulary: int):
     in the parent restaurant (context -1), to be summed up over all tasks.
     """
 
-    def sweeps(block: np.ndarray, part: np.ndarray, context: np.ndarray, word: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    def sweeps(block: np.ndarray, seat_key: np.ndarray, context: np.ndarray, word: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
         rng = np.random.default_rng(int(word[0]))
-        begins = np.concatenate([[True], (word[1:] != word[:-1]) | (part[1:] != part[:-1])])
+        begins = np.concatenate([[True], seat_key[1:] != seat_key[:-1]])
         at_word, words = np.cumsum(begins) - 1, word[begins]
         _, first, pair = np.unique(_pair_key(context, at_word), return_index=True, return_inverse=True)
         pair_word = at_word[first]
@@ -232,8 +227,7 @@ def _sample(frequencies: Frequencies, total: int, vocabulary: int):
             held.append(tuple(np.asarray(c) for c in batch.columns))
             if sum(len(h[0]) for h in held) >= BATCH_ROWS:
                 columns = [np.concatenate(c) for c in zip(*held)]
-                last = (columns[1] == columns[1][-1]) & (columns[3] == columns[3][-1])
-                cut = int(np.argmax(last))  # the last part may go on
+                cut = int(np.argmax(columns[1] == columns[1][-1]))  # the last part may go on
                 if cut:
                     yield sweeps(*(c[:cut] for c in columns))
                 held = [tuple(c[cut:] for c in columns)]
@@ -267,9 +261,9 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     discard(found, counts, placed)
 
     pairs = dealt.select("block", "text", "learned").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        _count_pairs(frequencies, vocabulary), "block int, part int, context long, word long, count int"
+        _count_pairs(frequencies, vocabulary), "block int, seat long, context long, word long, count int"
     )
-    seated = lambda pairs: pairs.repartition("word", "part").sortWithinPartitions(F.xxhash64("word", "part"), "word", "part").mapInArrow(
+    seated = lambda pairs: pairs.repartition("seat").sortWithinPartitions("seat").mapInArrow(
         _sample(frequencies, total, vocabulary), "block int, context long, word long, value double, pairs binary"
     )
     model = stored_through(pairs, seated, "language_model")
@@ -281,43 +275,39 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
 
     def score(key: tuple, texts: pa.Table, values: pa.Table) -> pa.Table:
         packed = values["pairs"].is_valid()
-        single = values.filter(pc.invert(packed)).sort_by("name")
-        names, numbers, kept_parent, tables = (np.asarray(single[c]) for c in ("name", "word", "value", "tables"))
-        kept_parent, tables = np.append(kept_parent, 0), np.append(tables, 0)
-        parts = values.filter(packed)
-        pairs = [_unpacked(data, n) for data, n in zip(parts["pairs"].to_pylist(), parts["word"].to_pylist())]
+        single = values.filter(pc.invert(packed))
+        names = np.asarray(single["name"]).view(np.uint64)
+        order = np.argsort(names)
+        names = scan.Sorted(names[order])
+        # What an unknown word has comes last.
+        numbers, kept_parent, tables = (np.append(np.asarray(single[c])[order], last) for c, last in (("word", -1), ("value", 0), ("tables", 0)))
+        counts = frequencies.of(numbers)
+        packs = values.filter(packed)
+        pairs = [_unpacked(data, n) for data, n in zip(packs["pairs"].to_pylist(), packs["word"].to_pylist())]
         pair, kept = (np.concatenate(c) for c in zip(*pairs)) if pairs else (np.zeros(0, np.int64), np.zeros(0))
         keys = _pair_key(*np.divmod(pair, max(vocabulary, 1))[::-1])
         order = np.argsort(keys)
-        keys, kept = np.append(keys[order], np.uint64(2**64 - 1)), np.append(kept[order], 0)
-        every = np.arange(len(names))
-        end = _look_up(np.array([END]).view(np.int64), names, every)[0]
-
-        def looked_up(token: np.ndarray) -> tuple[np.ndarray, ...]:
-            """Places of the tokens and of those before them, keys of the pairs,
-            their places, and whether the model has told of them."""
-            at = _look_up(token, names, every)
-            before = _before(at, end)
-            pair = _pair_key(numbers[before], numbers[at])
-            place = np.searchsorted(keys, pair)
-            return at, before, pair, place, keys[place] == pair
-
-        alone = [np.zeros(0, np.uint64)]
-        learned = np.asarray(texts["learned"])
-        for row, _, owner, token in _tokens(texts["text"]):
-            _, _, pair, _, told = looked_up(token)
-            alone.append(pair[~told & learned[row + owner]])
-        alone = np.append(np.sort(np.concatenate(alone)), np.uint64(2**64 - 1))
-        counts = np.append(frequencies.of(numbers), 0)
-        numbers = np.append(numbers, -1)
-        parts = []
+        keys, kept = scan.Sorted(keys[order]), np.append(kept[order], np.nan)
+
+        # Pairs of learned texts that the model has not told of have one customer.
+        learned, alone, runs = np.asarray(texts["learned"]), [np.zeros(0, np.uint64)], []
         for row, n, owner, token in _tokens(texts["text"]):
-            at, before, pair, place, told = looked_up(token)
+            at = names.find(np.append(END, token.view(np.uint64))).astype(np.int32)
+            pair = _pair_key(numbers[at[:-1]], numbers[at[1:]])
+            own = kept[keys.find(pair)]
+            untold = np.flatnonzero(np.isnan(own))
+            pair = pair[untold]
+            alone.append(pair[learned[row + owner[untold]]])
+            runs.append((row, n, owner.astype(np.int32), at, own, untold, pair))
+        alone = scan.Sorted(np.unique(np.concatenate(alone)))
+        parts = []
+        for row, n, owner, at, own, untold, pair in runs:
+            own[untold] = np.where(alone.find(pair) < len(alone.hashes) - 1, ALONE, 0)
+            before, at = at[:-1], at[1:]
             parent = (kept_parent[at] + unseen) / (STRENGTH + customers)
-            own = np.where(told, kept[place], np.where(alone[np.searchsorted(alone, pair)] == pair, ALONE, 0))
             own = (own + (STRENGTH + DISCOUNT * tables[before]) * parent) / (STRENGTH + counts[before])
             base = np.log10((counts[at] + 0.1) / (total + 0.1 * (vocabulary + 1)))
-            columns = [np.bincount(owner, minlength=n), np.bincount(owner, at >= 0, n).astype(np.int64), np.bincount(owner, base, n), np.bincount(owner, np.log10(own), n)]
+            columns = [np.bincount(owner, minlength=n), np.bincount(owner, numbers[at] >= 0, n).astype(np.int64), np.bincount(owner, base, n), np.bincount(owner, np.log10(own), n)]
             parts.append(pa.Table.from_arrays([texts["doc_id"].slice(row, n), texts["learned"].slice(row, n), *map(pa.array, columns)], ["doc_id", "learned", "n_tokens", "n_known", "base_score", "score"]))
         return pa.concat_tables(parts)
 

@@ -47,6 +47,27 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[:n], _inverses[:n]
 
 
+class Sorted:
+    """Looks up hashes among ``hashes``, which are sorted and evenly spread: their
+    first bits tell where to look."""
+
+    def __init__(self, hashes: np.ndarray):
+        self.hashes = np.append(hashes, np.uint64(2**64 - 1))
+        bits = max(len(hashes).bit_length(), 1)
+        self._shift = np.uint64(64 - bits)
+        counts = np.bincount((hashes >> self._shift).astype(np.int64), minlength=1 << bits)
+        self._starts = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash; where it is missing, the number of all."""
+        place = self._starts[hashes >> self._shift].astype(np.int64)
+        rows = np.flatnonzero(self.hashes[place] < hashes)
+        while len(rows):
+            place[rows] += 1
+            rows = rows[self.hashes[place[rows]] < hashes[rows]]
+        return np.where(self.hashes[place] == hashes, place, len(self.hashes) - 1)
+
+
 def text_runs(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, bytes, row offsets into them) of consecutive rows; a null
     text counts as empty."""
