@@ -34,6 +34,8 @@ BATCH_ROWS = 1 << 20
 # A more frequent word is seated in parts of about so many customers, dealt by
 # the word before, so that no task holds all its pairs.
 PART_CUSTOMERS = 1 << 16
+# A word's number and that of its part go in one column; the part takes so many bits.
+SEAT_BITS = 24
 ALONE = 1 - DISCOUNT
 # Customers that a restaurant's own share of tables must outweigh.
 PRIOR_CUSTOMERS = 10
@@ -128,8 +130,8 @@ def _count_pairs(frequencies: Frequencies, vocabulary: int):
         count = np.bincount(which, learned, len(pair)).astype(np.int32)
         word, context = np.divmod(pair, max(vocabulary, 1))
         part = scan.mix(context.astype(np.uint64)) % frequencies.parts(word).astype(np.uint64)
-        seat = scan.mix((word.astype(np.uint64) << np.uint64(24)) + part).view(np.int64)
-        return pa.table({"block": np.full(len(pair), key[0].as_py(), np.int32), "seat": seat, "context": context, "word": word, "count": count})
+        seat = (word << SEAT_BITS) + part.view(np.int64)
+        return pa.table({"block": np.full(len(pair), key[0].as_py(), np.int32), "seat": seat, "context": context, "count": count})
 
     return run
 
@@ -174,9 +176,10 @@ def _sample(frequencies: Frequencies, total: int, vocabulary: int):
     in the parent restaurant (context -1), to be summed up over all tasks.
     """
 
-    def sweeps(block: np.ndarray, seat_key: np.ndarray, context: np.ndarray, word: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+    def sweeps(block: np.ndarray, place: np.ndarray, context: np.ndarray, count: np.ndarray) -> pa.RecordBatch:
+        word = place >> SEAT_BITS
         rng = np.random.default_rng(int(word[0]))
-        begins = np.concatenate([[True], seat_key[1:] != seat_key[:-1]])
+        begins = np.concatenate([[True], place[1:] != place[:-1]])
         at_word, words = np.cumsum(begins) - 1, word[begins]
         _, first, pair = np.unique(_pair_key(context, at_word), return_index=True, return_inverse=True)
         pair_word = at_word[first]
@@ -261,9 +264,9 @@ def score_texts(docs: DataFrame, learned: Column) -> DataFrame:
     discard(found, counts, placed)
 
     pairs = dealt.select("block", "text", "learned").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(
-        _count_pairs(frequencies, vocabulary), "block int, seat long, context long, word long, count int"
+        _count_pairs(frequencies, vocabulary), "block int, seat long, context long, count int"
     )
-    seated = lambda pairs: pairs.repartition("seat").sortWithinPartitions("seat").mapInArrow(
+    seated = lambda pairs: pairs.repartition("seat").sortWithinPartitions(F.xxhash64("seat")).mapInArrow(
         _sample(frequencies, total, vocabulary), "block int, context long, word long, value double, pairs binary"
     )
     model = stored_through(pairs, seated, "language_model")
