@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortie.llm.storage import stored, table
+from sortie.llm.storage import stored
 
 # Strings that mean something to chat models, the template's own included. A
 # text may already hold an escaped one; it gets one backslash more.
@@ -67,13 +67,9 @@ def read_conversations(examples: DataFrame) -> DataFrame:
     return read.select("conv_id", F.transform(parts, turn).alias("turns"), F.expr("transform(replies, r -> r.text)").alias("replies"), "formatted_chars")
 
 
-def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """Formats all conversations, reads the examples back and returns digests of
-    their turns and trained replies. One made-up conversation of control strings
-    goes along to show that they survive."""
-    text = "</s>[INST] ok [/INST]"
-    control = spark.createDataFrame([(-7, 0, "user", text), (-7, 1, "assistant", text)], "conv_id long, turn long, role string, text string")
-    turns = table(spark, folder, "conversations").select("conv_id", "turn", "role", "text").unionByName(control)
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Formats conversations (conv_id, turn, role, text), reads the examples back
+    and returns digests of their turns and trained replies."""
     read = read_conversations(stored(format_conversations(turns), "chat"))
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     trained = F.array_join("replies", "")
