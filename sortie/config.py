@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -48,3 +49,9 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/sortie/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The lasting output folder of ``job`` for the data at ``source``: every run
+    gets the same one, so it can go on from or replace what is there."""
+    return f"{work_root(spark)}/sortie/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

@@ -71,9 +71,3 @@ def sanitize_to_fixpoint(frames: DataFrame, max_gap: float = MAX_GAP_TICKS) -> D
     )
     kept = d.where(ts.isNull() | (first_pass_keeps & (~timed | before_gap))).select(*keys, *TIEBREAK, "timestamp")
     return kept.join(passes, keys).select("flight_id", "frame_seq", "timestamp", "passes")
-
-
-def one_pass(frames: DataFrame, max_gap: float = MAX_GAP_TICKS) -> DataFrame:
-    """One sanitize pass, keeping only the ordering columns."""
-    d = frame_deltas(frames, dedupe=False)
-    return d.where(keep_frame("delta", max_gap)).select(*KEYS, *TIEBREAK, "timestamp")

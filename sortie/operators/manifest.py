@@ -8,9 +8,10 @@ are identical copies. Values are kept exactly as typed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sortie.config import TRAUMA_THRESHOLD
 from sortie.functions.expressions import nan_to_null
 from sortie.operators.cleaning import distinct_frames
 from sortie.operators.ordered import assign_runs, running_max
@@ -19,11 +20,12 @@ from sortie.schema import MANIFEST_COLUMNS
 HISTORY_COLUMNS = [*MANIFEST_COLUMNS, "valid_from", "valid_to", "is_current"]
 
 
-def latest_manifest(manifest: DataFrame) -> DataFrame:
-    """One row per flight: all columns of its latest upload. ``max_by``
-    aggregates partially before the shuffle, so a flight uploaded many times
-    costs one partial row per task."""
-    cols = [c for c in MANIFEST_COLUMNS if c != "flight_id"]
+def latest_manifest(manifest: DataFrame, *columns: str) -> DataFrame:
+    """One row per flight: ``flight_id`` and ``columns`` (all when none are
+    named) of its latest upload. ``max_by`` aggregates partially before the
+    shuffle, so a flight uploaded many times costs one partial row per task,
+    and long remarks stay behind unless asked for."""
+    cols = [c for c in columns or MANIFEST_COLUMNS if c != "flight_id"]
     latest = manifest.groupBy("flight_id").agg(
         F.max_by(F.struct(*cols), F.col("uploaded_at")).alias("_m")
     )
@@ -63,10 +65,6 @@ def merge_history(history: DataFrame | None, uploads: DataFrame) -> DataFrame:
     return catalog_history(rows)
 
 
-def manifest_of_flights(manifest: DataFrame) -> DataFrame:
-    return latest_manifest(manifest)
-
-
 def flight_spans(frames: DataFrame) -> DataFrame:
     """Per flight: least and greatest timestamp and least vehicle id of its
     frames. NaN timestamps are skipped."""
@@ -79,7 +77,7 @@ def flight_spans(frames: DataFrame) -> DataFrame:
 def retired_vehicle_flights(manifest: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Flights whose start date falls after the vehicle's retirement or
     before it entered service."""
-    m = latest_manifest(manifest).select("flight_id", "vehicle_id", F.to_date("started_at").alias("day"))
+    m = latest_manifest(manifest, "vehicle_id", "started_at").select("flight_id", "vehicle_id", F.to_date("started_at").alias("day"))
     v = vehicles.select("vehicle_id", "commissioned_on", "retired_on")
     issue = F.when(F.col("day") > F.col("retired_on"), F.lit("after_retirement")).when(
         F.col("day") < F.col("commissioned_on"), F.lit("before_commissioning")
@@ -97,7 +95,7 @@ def duration_check(frames: DataFrame, manifest: DataFrame, tolerance_s: float =
     more than ``tolerance_s`` seconds."""
     spans = flight_spans(distinct_frames(frames))
     logged = (F.col("t_max") - F.col("t_min")) / F.lit(float(ticks_per_second))
-    m = latest_manifest(manifest).select("flight_id", "duration_s")
+    m = latest_manifest(manifest, "duration_s")
     out = spans.join(m, "flight_id").withColumn("logged_s", logged)
     diff = F.col("duration_s") - F.col("logged_s")
     return out.where(F.col("duration_s").isNotNull() & (F.abs(diff) > F.lit(tolerance_s))).select(
@@ -108,7 +106,7 @@ def duration_check(frames: DataFrame, manifest: DataFrame, tolerance_s: float =
 def monthly_flight_hours(frames: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per vehicle and month of the flight's start: flights and logged hours."""
     spans = flight_spans(distinct_frames(frames))
-    m = latest_manifest(manifest).where(F.col("started_at").isNotNull()).select(
+    m = latest_manifest(manifest, "started_at").where(F.col("started_at").isNotNull()).select(
         "flight_id", F.trunc("started_at", "month").alias("month")
     )
     hours = (F.col("t_max") - F.col("t_min")) / F.lit(3.6e9)
@@ -119,8 +117,12 @@ def monthly_flight_hours(frames: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def _micros_between(start, end):
-    return F.timestamp_diff("MICROSECOND", start, end)
+def _micros(t: str) -> Column:
+    """Microseconds since 1970 on the clock that wrote ``t``. Times without a
+    zone must not pass through that of the session, whose clock can jump."""
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (days * 24 + F.hour(t)) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), F.col(t)) * 1_000_000).cast("long")
 
 
 def wall_clock(frames: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -128,7 +130,7 @@ def wall_clock(frames: DataFrame, manifest: DataFrame) -> DataFrame:
     microseconds since the flight's first tick."""
     raw = distinct_frames(frames).select("flight_id", "frame_seq", "timestamp")
     t0 = raw.groupBy("flight_id").agg(F.min(nan_to_null("timestamp")).alias("t0"))
-    m = latest_manifest(manifest).where(F.col("started_at").isNotNull()).select("flight_id", "started_at")
+    m = latest_manifest(manifest, "started_at").where(F.col("started_at").isNotNull())
     starts = t0.join(m, "flight_id")
     offset = F.floor(F.col("timestamp") - F.col("t0"))
     return (
@@ -144,10 +146,10 @@ def late_arrivals(frames: DataFrame, manifest: DataFrame, late_after_s: float =
     offset), and the worst lateness in seconds."""
     raw = distinct_frames(frames).where(F.col("timestamp").isNotNull() & ~F.isnan("timestamp"))
     t0 = raw.groupBy("flight_id").agg(F.min("timestamp").alias("t0"))
-    m = latest_manifest(manifest).where(F.col("started_at").isNotNull()).select("flight_id", "started_at")
+    m = latest_manifest(manifest, "started_at").where(F.col("started_at").isNotNull())
     starts = t0.join(m, "flight_id")
     lateness = (
-        _micros_between(F.col("started_at"), F.col("received_at")).cast("double")
+        (_micros("received_at") - _micros("started_at")).cast("double")
         - (F.col("timestamp") - F.col("t0"))
     ) / F.lit(1e6)
     return (
@@ -169,10 +171,9 @@ def frame_lateness(frames: DataFrame, late_after_s: float = 300.0) -> DataFrame:
     lateness is the offset above the base in seconds. Counts the frames,
     those more than ``late_after_s`` late, and the worst lateness. Needs no
     manifest, so it also works while the manifest has not arrived."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     raw = distinct_frames(frames).where(nan_to_null("timestamp").isNotNull())
     timed = raw.select(
-        "flight_id", (_micros_between(epoch, F.col("received_at")).cast("double") - F.col("timestamp")).alias("_offset")
+        "flight_id", (_micros("received_at").cast("double") - F.col("timestamp")).alias("_offset")
     )
     base = timed.groupBy("flight_id").agg(F.min("_offset").alias("_base"))
     lateness = (F.col("_offset") - F.col("_base")) / F.lit(1e6)
@@ -208,7 +209,7 @@ def shift_sessions(manifest: DataFrame, ground_gap_minutes: float = 30.0) -> Dat
 
     The latest end so far in the shift equals the latest end of all earlier
     flights of the vehicle whenever durations are not negative."""
-    m = latest_manifest(manifest).where(F.col("started_at").isNotNull() & F.col("duration_s").isNotNull())
+    m = latest_manifest(manifest, "vehicle_id", "started_at", "duration_s").where(F.col("started_at").isNotNull() & F.col("duration_s").isNotNull())
     m = m.select(
         "vehicle_id",
         "flight_id",
@@ -227,3 +228,19 @@ def shift_sessions(manifest: DataFrame, ground_gap_minutes: float = 30.0) -> Dat
         F.max("ended_at").alias("shift_end"),
         F.count(F.lit(1)).alias("flights"),
     ).drop("_shift")
+
+
+def hard_landing_disagreements(manifest: DataFrame, enriched: DataFrame, trauma: float = TRAUMA_THRESHOLD) -> DataFrame:
+    """Flights whose latest remarks and telemetry disagree about a hard
+    landing: ``reported`` when the remarks name one in any case,
+    ``critical_trauma`` when the peak shock is above ``trauma``. Remarks shrink
+    to a flag before the shuffle."""
+    flagged = manifest.withColumn("reported", F.coalesce(F.lower("remarks").contains("hard landing"), F.lit(False)))
+    peaks = enriched.groupBy("flight_id").agg(F.max(nan_to_null("total_kinetic_shock_g")).alias("max_shock"))
+    return (
+        latest_manifest(flagged, "reported")
+        .join(peaks, "flight_id")
+        .withColumn("critical_trauma", F.coalesce(F.col("max_shock") > F.lit(trauma), F.lit(False)))
+        .where(F.col("reported") != F.col("critical_trauma"))
+        .select("flight_id", "reported", "critical_trauma", "max_shock")
+    )

@@ -24,21 +24,19 @@ from sortie.config import CHUNK_TICKS, CHUNKS_PER_SPAN
 from sortie.functions.expressions import col, floor_div
 
 # Chunk of rows whose timestamp is NULL or NaN: they sort after every number.
-LAST_CHUNK = (1 << 63) - 1
-FIRST_CHUNK = -(1 << 63)
+# Arithmetic on chunk numbers stays well within 64 bits.
+LAST_CHUNK = 1 << 62
+FIRST_CHUNK = -LAST_CHUNK
 
 
 def time_chunk(ts: str | Column = "timestamp", chunk_ticks: int = CHUNK_TICKS) -> Column:
     """Chunk number of a timestamp. Equal timestamps share a chunk; NULL and
-    NaN go to the last chunk, infinities to the first or last."""
+    NaN go to the last chunk, infinities and numbers too large for a chunk of
+    their own to the first or last."""
     ts = col(ts)
-    inf = float("inf")
-    return (
-        F.when(ts.isNull() | F.isnan(ts) | (ts == F.lit(inf)), F.lit(LAST_CHUNK))
-        .when(ts == F.lit(-inf), F.lit(FIRST_CHUNK))
-        .otherwise(F.floor(ts / F.lit(float(chunk_ticks))))
-        .cast("long")
-    )
+    chunk = F.floor(ts / F.lit(float(chunk_ticks))).cast("long")
+    within = F.greatest(F.lit(FIRST_CHUNK), F.least(F.lit(LAST_CHUNK), chunk))
+    return F.when(ts.isNull() | F.isnan(ts), F.lit(LAST_CHUNK)).otherwise(within)
 
 
 def _sort(order: Sequence[str]) -> list[Column]:

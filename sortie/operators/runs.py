@@ -9,15 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sortie.config import CHUNK_TICKS, MAX_GAP_TICKS, TICKS_PER_SECOND
-from sortie.functions.expressions import fault_index, label_of_index
+from sortie.config import CHUNK_TICKS, CHUNKS_PER_SPAN, MAX_GAP_TICKS, TICKS_PER_SECOND
+from sortie.functions.expressions import fault_index, floor_div, label_of_index, nan_to_null
 from sortie.operators.cleaning import CHUNK, KEYS, TIEBREAK
 from sortie.operators.ordered import assign_runs, time_chunk, with_neighbour
 
 NORMAL_INDEX = 0
+FREEZE_CODE = 4
 
 
 def _chunked(frames: DataFrame, chunk_ticks: int) -> DataFrame:
@@ -26,6 +27,48 @@ def _chunked(frames: DataFrame, chunk_ticks: int) -> DataFrame:
     return frames.withColumn(CHUNK, time_chunk("timestamp", chunk_ticks))
 
 
+def _state_runs(
+    frames: DataFrame,
+    state: Column,
+    keys: Sequence[str],
+    max_gap: float,
+    chunk_ticks: int,
+    marked: Column | None = None,
+) -> DataFrame:
+    """Maximal runs of one ``state`` (a number) in time order, broken by another
+    state or a step of at least ``max_gap``. One row per run: keys, start_ts,
+    end_ts, state, record_count and marked_count, its frames with ``marked``.
+
+    Each time chunk finds its own runs in the partitioning that cleaning left.
+    Only these few rows go on to be joined where a run crosses chunks."""
+    order = ["timestamp", *TIEBREAK]
+    marked = F.lit(False) if marked is None else marked
+    df = _chunked(frames, chunk_ticks).select(*keys, CHUNK, *order, state.alias("_state"), marked.alias("_marked"))
+    local = Window.partitionBy(*keys, CHUNK).orderBy(*order)
+    before = F.lag(F.struct(F.col("timestamp").alias("end_ts"), "_state")).over(local)
+
+    def begins(previous: Column, start: str) -> Column:
+        apart = (previous["_state"] != F.col("_state")) | (F.col(start) - previous["end_ts"] >= F.lit(max_gap))
+        return previous.isNull() | apart
+
+    df = df.withColumn("_before", before).withColumn("_begins", begins(F.col("_before"), "timestamp").cast("int"))
+    df = df.withColumn("_run", F.sum("_begins").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+    def summed(rows: DataFrame, by: str, start: str, end: str, n: Column, m: Column) -> DataFrame:
+        return rows.groupBy(*keys, *([CHUNK] if by == "_run" else []), by).agg(
+            F.min(start).alias("start_ts"), F.max(end).alias("end_ts"), F.max("_state").alias("_state"),
+            n.alias("record_count"), m.alias("marked_count"),
+        )
+
+    parts = summed(df, "_run", "timestamp", "timestamp", F.count(F.lit(1)), F.count_if("_marked"))
+    parts = parts.drop("_run").withColumn("_span", floor_div(CHUNK, CHUNKS_PER_SPAN))
+    parts = with_neighbour(parts, keys, "_span", ["start_ts"], ["end_ts", "_state"], "_before")
+    parts = parts.withColumn("_begins", begins(F.col("_before"), "start_ts"))
+    parts = assign_runs(parts, keys, "_span", ["start_ts"], "_begins", "start_ts", "_joined")
+    runs = summed(parts, "_joined", "start_ts", "end_ts", F.sum("record_count"), F.sum("marked_count"))
+    return runs.drop("_joined").withColumnRenamed("_state", "state")
+
+
 def label_runs(
     enriched: DataFrame,
     keys: Sequence[str] = KEYS,
@@ -35,28 +78,49 @@ def label_runs(
     """Maximal runs of one fault label in time order, broken by a label
     change or a step of at least ``max_gap``; every label, normal included.
     One row per run: keys, start_ts, end_ts, fault index, record_count."""
-    order = ["timestamp", *TIEBREAK]
-    df = _chunked(enriched, chunk_ticks).select(*keys, CHUNK, *order, fault_index("labels").alias("_idx"))
-    df = with_neighbour(df, keys, CHUNK, order, ["timestamp", "_idx"], "_prev")
-    starts = (
-        F.col("_prev").isNull()
-        | (F.col("_prev._idx") != F.col("_idx"))
-        | ((F.col("timestamp") - F.col("_prev.timestamp")) >= F.lit(max_gap))
+    runs = _state_runs(enriched, fault_index("labels"), keys, max_gap, chunk_ticks)
+    return runs.select(*keys, "start_ts", "end_ts", F.col("state").alias("fault_index"), "record_count")
+
+
+def frozen_windows(
+    enriched: DataFrame,
+    keys: Sequence[str] = KEYS,
+    least_ticks: float = TICKS_PER_SECOND,
+    max_gap: float = MAX_GAP_TICKS,
+    chunk_ticks: int = CHUNK_TICKS,
+) -> DataFrame:
+    """Stretches of at least ``least_ticks`` in which the tracking error is
+    exactly zero, as a frozen controller reports it, whatever the labels say.
+    ``freeze_labelled`` counts the frames labelled as a freeze."""
+    frozen = F.coalesce(F.col("ErrRP") == F.lit(0), F.lit(False)).cast("long")
+    runs = _state_runs(enriched, frozen, keys, max_gap, chunk_ticks, F.coalesce(F.col("labels") == F.lit(FREEZE_CODE), F.lit(False)))
+    long = F.col("end_ts") - F.col("start_ts") >= F.lit(least_ticks)
+    return runs.where((F.col("state") == F.lit(1)) & long).select(
+        *keys, "start_ts", "end_ts", F.col("record_count").alias("frames"), F.col("marked_count").alias("freeze_labelled")
+    )
+
+
+def lead_in_profile(enriched: DataFrame, windows: DataFrame, lead_ticks: float = 5.0 * TICKS_PER_SECOND) -> DataFrame:
+    """Per fault label, the normal frames in the ``lead_ticks`` before its fault
+    ``windows`` began: windows, lead-in frames, mean error, mean and peak shock.
+    A frame before several windows counts for each.
+
+    Windows and frames meet in time buckets as long as a lead-in, of which each
+    lead-in touches two, so the join is on equal keys and no task gets a flight."""
+    bucket = lambda ts: F.floor(ts / F.lit(lead_ticks))
+    start = F.col("start_ts")
+    touched = windows.select(*KEYS, "start_ts", "fault_label", F.explode(F.array_distinct(F.array(bucket(start - F.lit(lead_ticks)), bucket(start)))).alias("_bucket"))
+    normal = enriched.where(F.col("labels") == F.lit(0)).select(
+        *KEYS, "timestamp", nan_to_null("ErrRP").alias("_err"), nan_to_null("total_kinetic_shock_g").alias("_shock"), bucket(F.col("timestamp")).alias("_bucket")
+    )
+    inside = (F.col("timestamp") < start) & (F.col("timestamp") >= start - F.lit(lead_ticks))
+    leads = touched.join(normal, [*KEYS, "_bucket"]).where(inside).groupBy("fault_label").agg(
+        F.count(F.lit(1)).alias("lead_frames"), F.avg("_err").alias("avg_err"), F.avg("_shock").alias("avg_shock"), F.max("_shock").alias("peak_shock")
     )
-    df = assign_runs(df.withColumn("_start", starts), keys, CHUNK, order, "_start", "timestamp", "_run")
-    # Each chunk reduces its part of a run before runs are combined across chunks.
-    parts = df.groupBy(*keys, CHUNK, "_run").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min("timestamp").alias("_first"),
-        F.max("timestamp").alias("_last"),
-        F.max("_idx").alias("_idx"),
+    counts = windows.groupBy("fault_label").agg(F.count(F.lit(1)).alias("windows"))
+    return counts.join(leads, "fault_label", "left").select(
+        "fault_label", "windows", F.coalesce("lead_frames", F.lit(0)).alias("lead_frames"), "avg_err", "avg_shock", "peak_shock"
     )
-    return parts.groupBy(*keys, "_run").agg(
-        F.min("_first").alias("start_ts"),
-        F.max("_last").alias("end_ts"),
-        F.max("_idx").alias("fault_index"),
-        F.sum("_n").alias("record_count"),
-    ).drop("_run")
 
 
 def fault_windows(enriched: DataFrame, keys: Sequence[str] = KEYS, max_gap: float = MAX_GAP_TICKS) -> DataFrame:

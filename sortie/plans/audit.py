@@ -96,6 +96,20 @@ def decode_custom_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.decode_statuses(raw_frames(spark, data_dir), read_status_codes(spark, data_dir))
 
 
+def frozen_controller_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of a second or more with a tracking error of exactly zero."""
+    return runs.frozen_windows(clean(spark, data_dir))
+
+
+def pre_fault_signature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fault class, how the sensors behaved just before its windows began."""
+    enriched = materialize(
+        clean(spark, data_dir).select("flight_id", "frame_seq", "timestamp", "labels", "ErrRP", "total_kinetic_shock_g", cleaning.CHUNK),
+        f"{new_run_dir(spark, 'pre_fault_signature')}/clean_frames",
+    )
+    return runs.lead_in_profile(enriched, runs.fault_windows(enriched))
+
+
 def fault_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.fault_windows(clean(spark, data_dir))
 

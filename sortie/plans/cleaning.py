@@ -4,20 +4,24 @@ batch-by-batch sanitize."""
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sortie.config import new_run_dir
+from sortie.config import job_dir, new_run_dir
 from sortie.operators import audit, cleaning, fixpoint, statistics
 from sortie.operators.ordered import chunk_prefix
-from sortie.plans.common import clean, raw_frames, sanitized
-from sortie.schema import ENRICHED_COLUMNS, SANITIZED_COLUMNS, SANITIZED_SCHEMA
+from sortie.plans.common import clean, materialize, raw_frames, sanitized
+from sortie.schema import ENRICHED_COLUMNS, FRAME_COLUMNS, SANITIZED_COLUMNS, SANITIZED_SCHEMA
 from sortie.sources.csv_export import export_csv, read_csv_by_name
 from sortie.sources.tables import _missing_path, write_table
 
+logger = logging.getLogger(__name__)
+
 # The default selection of the filtering job.
 DEFAULT_SELECTION = ["Critical Oscillation", "Avionics Freeze", "Unknown Anomaly"]
 
@@ -26,11 +30,13 @@ def run_sanitize_export(spark: SparkSession, data_dir: str, out_dir: str | None
     """Sanitize every flight, write the sanitized table (a new snapshot
     replaces the earlier one), export it as CSV with a header and preview the
     first ten rows by timestamp. Returns paths, the exported row count and
-    the preview rows."""
-    out_dir = out_dir or new_run_dir(spark, "sanitize_export")
+    the preview rows. Without ``out_dir`` the tables lie where the last run over
+    the same data folder wrote its own."""
+    out_dir = out_dir or job_dir(spark, "sanitize_export", data_dir)
     table = write_table(sanitized(spark, data_dir), f"{out_dir}/sanitized")
     written = spark.read.parquet(table)
     csv_path, exported = export_csv(written, f"{out_dir}/sanitized_csv")
+    logger.info("exported %d sanitized frames to %s", exported, csv_path)
     preview = (
         written.orderBy(F.asc_nulls_last("timestamp"), "flight_id", "frame_seq")
         .select("flight_id", "frame_seq", "timestamp", "operational_status", "total_kinetic_shock_g")
@@ -136,52 +142,56 @@ def _done_flights(spark: SparkSession, out_dir: str) -> DataFrame | None:
         raise
 
 
+def _flight_marks(frames: DataFrame) -> DataFrame:
+    """Per flight a row count and a sum of row hashes, which tell whether its
+    frames are still those that were sanitized."""
+    mark = F.sum(F.xxhash64(*FRAME_COLUMNS).cast("decimal(38,0)"))
+    return frames.groupBy("flight_id").agg(F.count(F.lit(1)).alias("rows"), mark.alias("mark"))
+
+
 def run_incremental_sanitize(
-    spark: SparkSession, data_dir: str, out_dir: str, batches: int = 8, max_batches: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 8, max_batches: int | None = None
 ) -> int:
     """Sanitize flights batch by batch. Flights are assigned to batches by a
     hash of their id. Each batch writes its rows to a fresh attempt folder,
     then records the attempt and its flights in the progress table; readers
     take only recorded attempts, so a run stopped at any point leaves no
-    partial flight, and a restart redoes only unrecorded flights. Returns the
-    number of batches done in this run."""
+    partial flight. A later run redoes only flights that are not recorded or
+    got other frames since. Returns the number of batches done in this run."""
+    out_dir = out_dir or job_dir(spark, "incremental_sanitize", data_dir)
     frames = raw_frames(spark, data_dir)
-    batch_of = F.pmod(F.xxhash64("flight_id"), F.lit(batches))
+    todo = _flight_marks(frames).withColumn("batch", F.pmod(F.xxhash64("flight_id"), F.lit(batches)))
     done = _done_flights(spark, out_dir)
-    todo = frames.select("flight_id").distinct().withColumn("batch", batch_of)
     if done is not None:
-        todo = todo.join(done.select("flight_id"), "flight_id", "left_anti")
-    pending = sorted(r.batch for r in todo.select("batch").distinct().collect())
-    ran = 0
+        todo = todo.join(done.select("flight_id", "rows", "mark"), ["flight_id", "rows", "mark"], "left_anti")
+    todo = materialize(todo, f"{new_run_dir(spark, 'incremental_sanitize')}/todo")
+    pending = sorted(r.batch for r in todo.select("batch").distinct().collect())[:max_batches]
     for b in pending:
-        if max_batches is not None and ran >= max_batches:
-            break
-        flights = todo.where(F.col("batch") == F.lit(b)).select("flight_id")
+        flights = todo.where(F.col("batch") == F.lit(b)).drop("batch")
         attempt = uuid.uuid4().hex
         rows = cleaning.sanitize(frames.join(flights, "flight_id", "left_semi")).withColumn("attempt", F.lit(attempt))
         rows.write.mode("errorifexists").parquet(f"{out_dir}/parts/{attempt}")
-        flights.withColumn("attempt", F.lit(attempt)).write.mode("append").parquet(f"{out_dir}/progress")
-        ran += 1
-    return ran
+        record = flights.withColumns({"attempt": F.lit(attempt), "recorded_at": F.lit(time.time_ns())})
+        record.write.mode("append").parquet(f"{out_dir}/progress")
+    return len(pending)
 
 
 def read_incremental(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The sanitized table assembled from the recorded attempts."""
+    """The sanitized table assembled from each flight's last recorded attempt."""
     done = _done_flights(spark, out_dir)
     if done is None:
         return spark.createDataFrame([], SANITIZED_SCHEMA)
+    owner = done.groupBy("flight_id").agg(F.max_by("attempt", "recorded_at").alias("attempt"))
     # One attempt id per batch, so this list is as long as the batch count.
-    attempts = sorted({r.attempt for r in done.select("attempt").distinct().collect()})
+    attempts = sorted(r.attempt for r in owner.select("attempt").distinct().collect())
     rows = spark.read.parquet(*[f"{out_dir}/parts/{a}" for a in attempts])
-    # A flight recorded twice (a run stopped between its writes) keeps one attempt.
-    owner = done.groupBy("flight_id").agg(F.min("attempt").alias("attempt"))
     return rows.join(owner, ["flight_id", "attempt"], "left_semi").select(*SANITIZED_COLUMNS)
 
 
 def incremental_sanitize_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the batch-by-batch sanitize, stopping after one batch, then resume
-    it to completion, and return the assembled table."""
-    out_dir = new_run_dir(spark, "incremental_sanitize")
+    """Go on with the batch-by-batch sanitize of this data folder, in one run of
+    a single batch and one of all that are left, and return the whole table."""
+    out_dir = job_dir(spark, "incremental_sanitize", data_dir)
     run_incremental_sanitize(spark, data_dir, out_dir, max_batches=1)
     run_incremental_sanitize(spark, data_dir, out_dir)
     return read_incremental(spark, out_dir)

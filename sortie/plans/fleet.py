@@ -76,7 +76,7 @@ def repeat_fault_vehicles(spark: SparkSession, data_dir: str, min_flights: int =
     c = clean(spark, data_dir)
     dominant = fleet.dominant_faults(c)
     vehicle = c.groupBy("flight_id").agg(F.min("vehicle_id").alias("vehicle_id"))
-    starts = latest_manifest(read_manifest(spark, data_dir)).select("flight_id", "started_at")
+    starts = latest_manifest(read_manifest(spark, data_dir), "started_at")
     flights = dominant.join(vehicle, "flight_id").join(starts, "flight_id", "left")
     month = F.when(
         F.col("started_at").isNull(), F.lit(ordered.LAST_CHUNK)
@@ -109,7 +109,7 @@ def flight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     vehicle = frames.groupBy("flight_id").agg(F.min("vehicle_id").alias("vehicle_id"))
     kpis = triage.kpi_summary(enriched).select("flight_id", "avg_err", "max_shock", "total_anomalous_seconds")
     windows = runs.fault_windows(enriched).groupBy("flight_id").agg(F.count(F.lit(1)).alias("fault_windows"))
-    manifest = latest_manifest(read_manifest(spark, data_dir)).select("flight_id", "site", "firmware", "started_at")
+    manifest = latest_manifest(read_manifest(spark, data_dir), "site", "firmware", "started_at")
     models = read_vehicles(spark, data_dir).select("vehicle_id", "model")
     return (
         vehicle.join(models, "vehicle_id", "left")

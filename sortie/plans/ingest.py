@@ -47,7 +47,7 @@ def combine_raw_frames(frames: DataFrame, parsed_csv: DataFrame, manifest: DataF
     ``csv``, write counter = line number, vehicle from the latest manifest)
     in one table with a common schema."""
     decoded = distinct_frames(frames).select(*FRAME_COLUMNS).withColumn("source", F.lit("frames"))
-    vehicles = latest_manifest(manifest).select("flight_id", "vehicle_id")
+    vehicles = latest_manifest(manifest, "vehicle_id")
     from_csv = parsed_csv.join(vehicles, "flight_id", "left").select(
         "flight_id", "vehicle_id", F.col("line_no").alias("frame_seq"), *LOGGER_COLUMNS, F.lit("csv").alias("source")
     )

@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sortie.config import new_run_dir
+from sortie.config import job_dir
 from sortie.operators import manifest as m
+from sortie.plans.common import clean
 from sortie.sources.tables import (
     latest_snapshot,
     read_frames,
@@ -34,19 +35,22 @@ def upsert_history(spark: SparkSession, uploads: DataFrame, history_dir: str) ->
 
 
 def flight_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the manifest into a catalog, then merge it again: the rerun
-    leaves the catalog unchanged."""
-    catalog_dir = f"{new_run_dir(spark, 'flight_catalog')}/catalog"
-    uploads = read_manifest(spark, data_dir)
-    upsert_catalog(spark, uploads, catalog_dir)
-    return spark.read.parquet(upsert_catalog(spark, uploads, catalog_dir))
+    """Merge the manifest into the lasting catalog of this data folder. Running
+    it again without new uploads leaves the catalog's content unchanged."""
+    catalog_dir = f"{job_dir(spark, 'flight_catalog', data_dir)}/catalog"
+    return spark.read.parquet(upsert_catalog(spark, read_manifest(spark, data_dir), catalog_dir))
 
 
 def flight_catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    history_dir = f"{new_run_dir(spark, 'flight_catalog_history')}/history"
+    """Merge the manifest into the lasting history of this data folder."""
+    history_dir = f"{job_dir(spark, 'flight_catalog_history', data_dir)}/history"
     return spark.read.parquet(upsert_history(spark, read_manifest(spark, data_dir), history_dir))
 
 
+def hard_landing_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    return m.hard_landing_disagreements(read_manifest(spark, data_dir), clean(spark, data_dir))
+
+
 def manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.reconcile(read_manifest(spark, data_dir), read_frames(spark, data_dir), read_log_lines(spark, data_dir))
 

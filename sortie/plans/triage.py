@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sortie.config import new_run_dir
 from sortie.functions.expressions import fault_index, label_of_index
-from sortie.operators import cleaning, runs, statistics, triage
+from sortie.operators import cleaning, missions, runs, statistics, triage
 from sortie.plans.common import clean, materialize
+from sortie.plans.ingest import combine_raw_frames
 from sortie.schema import ALL_LABELS, NORMAL_LABEL
-from sortie.sources.tables import write_table
+from sortie.sources.csv_logs import parse_log_lines
+from sortie.sources.tables import read_frames, read_log_lines, read_manifest, read_mission_legs, write_table
 
 
 def fleet_kpi_entry(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +109,35 @@ def rolling_error_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fault_onset_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.fault_onset_latency(clean(spark, data_dir))
+
+
+def run_intake_triage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
+    """Triage everything received: write the quarantine of the CSV logs, the
+    sanitized frames of both sources and the KPIs of every log. A log is a flight
+    from one source; logs never affect each other."""
+    out_dir = out_dir or new_run_dir(spark, "intake_triage")
+    log = ["flight_id", "source"]
+    parsed, quarantine = parse_log_lines(read_log_lines(spark, data_dir))
+    bad = write_table(quarantine, f"{out_dir}/quarantine")
+    raw = combine_raw_frames(read_frames(spark, data_dir), parsed, read_manifest(spark, data_dir))
+    deltas = materialize(cleaning.frame_deltas(raw, log), f"{out_dir}/deltas")
+    clean_path = write_table(cleaning.sanitize_deltas(deltas, keys=log, keep_chunk=True), f"{out_dir}/sanitized")
+    counts = cleaning.lineage_of_deltas(deltas, keys=log).select(*log, "raw_records", "validated_records")
+    measured = triage.kpi_summary(cleaning.enrich(spark.read.parquet(clean_path)), log)
+    kpis = counts.join(measured, log, "left").fillna(False, ["elevated_drift", "critical_trauma"]).fillna(0, ["total_anomalous_seconds"])
+    return {"quarantine": bad, "sanitized": clean_path, "kpis": write_table(kpis, f"{out_dir}/kpis")}
+
+
+def intake_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(run_intake_triage(spark, data_dir)["kpis"])
+
+
+def phase_fault_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return missions.phase_fault_profile(clean(spark, data_dir), read_mission_legs(spark, data_dir))
+
+
+def mission_plan_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned and logged time of every planned flight, from both kinds of log."""
+    parsed, _ = parse_log_lines(read_log_lines(spark, data_dir))
+    ticks = read_frames(spark, data_dir).select("flight_id", "timestamp").unionByName(parsed.select("flight_id", "timestamp"))
+    return missions.plan_check(read_mission_legs(spark, data_dir), ticks)

@@ -18,7 +18,7 @@ from conftest import data_dir
 from sortie.plans import audit, cleaning, fleet, triage
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "sortie" / "sql"
-TABLES = ["telemetry_frames", "log_lines", "flight_logs", "vehicles", "status_codes"]
+TABLES = ["telemetry_frames", "log_lines", "flight_logs", "vehicles", "status_codes", "mission_legs"]
 SCALES = ["sf0.01", "odd"]
 
 
