@@ -37,12 +37,18 @@ def distinct_frames(frames: DataFrame, keys: Sequence[str] = KEYS, tiebreak: Seq
     return frames.dropDuplicates([*keys, *tiebreak])
 
 
+def chunk_edges(chunked: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The greatest timestamp of each time chunk."""
+    return chunked.groupBy(*keys, CHUNK).agg(F.max("timestamp").alias("timestamp"))
+
+
 def frame_deltas(
     frames: DataFrame,
     keys: Sequence[str] = KEYS,
     tiebreak: Sequence[str] = TIEBREAK,
     chunk_ticks: int = CHUNK_TICKS,
     dedupe: bool = True,
+    edges: DataFrame | None = None,
 ) -> DataFrame:
     """Frames with ``prev_timestamp`` and ``delta``: the step from the previous
     frame of the series, ordered by timestamp (NULL last), then ``tiebreak``.
@@ -50,11 +56,14 @@ def frame_deltas(
 
     Also adds ``chunk_id``, the time chunk the frame was ordered in, which
     later per-second groupings reuse so they need no new shuffle.
+
+    Where ``frames`` are only some chunks of a series, ``edges`` tells the greatest
+    ``timestamp`` of each of its chunks (keys, ``chunk_id``).
     """
     df = frames.withColumn(CHUNK, time_chunk("timestamp", chunk_ticks))
     # A chunk ends with its greatest timestamp. Copies cannot change that, so it
     # is aggregated straight from the input, before any shuffle.
-    edges = df.groupBy(*keys, CHUNK).agg(F.max("timestamp").alias("timestamp"))
+    edges = chunk_edges(df, keys) if edges is None else edges
     if dedupe:
         # Copies share their timestamp and so their chunk: one shuffle by chunk
         # serves both their removal and the ordering.

@@ -27,46 +27,49 @@ def _chunked(frames: DataFrame, chunk_ticks: int) -> DataFrame:
     return frames.withColumn(CHUNK, time_chunk("timestamp", chunk_ticks))
 
 
-def _state_runs(
+def _begins(start: str, max_gap: float) -> Column:
+    """Whether a run begins after ``_before``, what precedes this row."""
+    before = F.col("_before")
+    return before.isNull() | (before["state"] != F.col("state")) | (F.col(start) - before["end_ts"] >= F.lit(max_gap))
+
+
+def run_parts(
     frames: DataFrame,
     state: Column,
-    keys: Sequence[str],
-    max_gap: float,
-    chunk_ticks: int,
+    keys: Sequence[str] = KEYS,
+    max_gap: float = MAX_GAP_TICKS,
+    chunk_ticks: int = CHUNK_TICKS,
     marked: Column | None = None,
 ) -> DataFrame:
-    """Maximal runs of one ``state`` (a number) in time order, broken by another
-    state or a step of at least ``max_gap``. One row per run: keys, start_ts,
-    end_ts, state, record_count and marked_count, its frames with ``marked``.
-
-    Each time chunk finds its own runs in the partitioning that cleaning left.
-    Only these few rows go on to be joined where a run crosses chunks."""
+    """Runs of one ``state`` (a number) inside each time chunk, found in the
+    partitioning that cleaning left: keys, chunk_id, start_ts, end_ts, state,
+    record_count and marked_count, its frames with ``marked``."""
     order = ["timestamp", *TIEBREAK]
     marked = F.lit(False) if marked is None else marked
-    df = _chunked(frames, chunk_ticks).select(*keys, CHUNK, *order, state.alias("_state"), marked.alias("_marked"))
+    df = _chunked(frames, chunk_ticks).select(*keys, CHUNK, *order, state.alias("state"), marked.alias("_marked"))
     local = Window.partitionBy(*keys, CHUNK).orderBy(*order)
-    before = F.lag(F.struct(F.col("timestamp").alias("end_ts"), "_state")).over(local)
-
-    def begins(previous: Column, start: str) -> Column:
-        apart = (previous["_state"] != F.col("_state")) | (F.col(start) - previous["end_ts"] >= F.lit(max_gap))
-        return previous.isNull() | apart
-
-    df = df.withColumn("_before", before).withColumn("_begins", begins(F.col("_before"), "timestamp").cast("int"))
+    before = F.lag(F.struct(F.col("timestamp").alias("end_ts"), "state")).over(local)
+    df = df.withColumn("_before", before).withColumn("_begins", _begins("timestamp", max_gap).cast("int"))
     df = df.withColumn("_run", F.sum("_begins").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
-    def summed(rows: DataFrame, by: str, start: str, end: str, n: Column, m: Column) -> DataFrame:
-        return rows.groupBy(*keys, *([CHUNK] if by == "_run" else []), by).agg(
-            F.min(start).alias("start_ts"), F.max(end).alias("end_ts"), F.max("_state").alias("_state"),
-            n.alias("record_count"), m.alias("marked_count"),
-        )
+    return df.groupBy(*keys, CHUNK, "_run").agg(
+        F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"), F.max("state").alias("state"),
+        F.count(F.lit(1)).alias("record_count"), F.count_if("_marked").alias("marked_count"),
+    ).drop("_run")
+
 
-    parts = summed(df, "_run", "timestamp", "timestamp", F.count(F.lit(1)), F.count_if("_marked"))
-    parts = parts.drop("_run").withColumn("_span", floor_div(CHUNK, CHUNKS_PER_SPAN))
-    parts = with_neighbour(parts, keys, "_span", ["start_ts"], ["end_ts", "_state"], "_before")
-    parts = parts.withColumn("_begins", begins(F.col("_before"), "start_ts"))
-    parts = assign_runs(parts, keys, "_span", ["start_ts"], "_begins", "start_ts", "_joined")
-    runs = summed(parts, "_joined", "start_ts", "end_ts", F.sum("record_count"), F.sum("marked_count"))
-    return runs.drop("_joined").withColumnRenamed("_state", "state")
+def joined_runs(parts: DataFrame, keys: Sequence[str] = KEYS, max_gap: float = MAX_GAP_TICKS) -> DataFrame:
+    """Maximal runs in time order from the :func:`run_parts` of all chunks, broken
+    by another state or a step of at least ``max_gap``. A chunk has few parts, so
+    little is left to order."""
+    parts = parts.withColumn("_span", floor_div(CHUNK, CHUNKS_PER_SPAN))
+    parts = with_neighbour(parts, keys, "_span", ["start_ts"], ["end_ts", "state"], "_before")
+    parts = parts.withColumn("_begins", _begins("start_ts", max_gap))
+    parts = assign_runs(parts, keys, "_span", ["start_ts"], "_begins", "start_ts", "_run")
+    return parts.groupBy(*keys, "_run").agg(
+        F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"), F.max("state").alias("state"),
+        F.sum("record_count").alias("record_count"), F.sum("marked_count").alias("marked_count"),
+    ).drop("_run")
 
 
 def label_runs(
@@ -78,7 +81,7 @@ def label_runs(
     """Maximal runs of one fault label in time order, broken by a label
     change or a step of at least ``max_gap``; every label, normal included.
     One row per run: keys, start_ts, end_ts, fault index, record_count."""
-    runs = _state_runs(enriched, fault_index("labels"), keys, max_gap, chunk_ticks)
+    runs = joined_runs(run_parts(enriched, fault_index("labels"), keys, max_gap, chunk_ticks), keys, max_gap)
     return runs.select(*keys, "start_ts", "end_ts", F.col("state").alias("fault_index"), "record_count")
 
 
@@ -93,7 +96,8 @@ def frozen_windows(
     exactly zero, as a frozen controller reports it, whatever the labels say.
     ``freeze_labelled`` counts the frames labelled as a freeze."""
     frozen = F.coalesce(F.col("ErrRP") == F.lit(0), F.lit(False)).cast("long")
-    runs = _state_runs(enriched, frozen, keys, max_gap, chunk_ticks, F.coalesce(F.col("labels") == F.lit(FREEZE_CODE), F.lit(False)))
+    labelled = F.coalesce(F.col("labels") == F.lit(FREEZE_CODE), F.lit(False))
+    runs = joined_runs(run_parts(enriched, frozen, keys, max_gap, chunk_ticks, labelled), keys, max_gap)
     long = F.col("end_ts") - F.col("start_ts") >= F.lit(least_ticks)
     return runs.where((F.col("state") == F.lit(1)) & long).select(
         *keys, "start_ts", "end_ts", F.col("record_count").alias("frames"), F.col("marked_count").alias("freeze_labelled")
@@ -125,7 +129,11 @@ def lead_in_profile(enriched: DataFrame, windows: DataFrame, lead_ticks: float =
 
 def fault_windows(enriched: DataFrame, keys: Sequence[str] = KEYS, max_gap: float = MAX_GAP_TICKS) -> DataFrame:
     """Fault windows: the runs whose label is not normal flight."""
-    runs = label_runs(enriched, keys, max_gap)
+    return faults_of_runs(label_runs(enriched, keys, max_gap), keys)
+
+
+def faults_of_runs(runs: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The fault windows among :func:`label_runs`."""
     return runs.where(F.col("fault_index") != F.lit(NORMAL_INDEX)).select(
         *keys, "start_ts", "end_ts", label_of_index("fault_index").alias("fault_label"), "record_count"
     )

@@ -177,3 +177,18 @@ def test_csv_log_ingest(spark, streamed):
     parsed, quarantine = parse_log_lines(spark.read.parquet(f"{src}/log_lines.parquet"))
     _check(result["frames"], parsed.collect(), parsed.columns)
     _check(result["quarantine"], quarantine.collect(), quarantine.columns)
+
+
+def test_a_late_frame_repairs_only_the_minutes_around_it(spark, tmp_path):
+    """A made-up flight of ten minutes; one frame of the fourth arrives last."""
+    where = tmp_path / "telemetry_frames.parquet"
+    rows = [(1, 7, i, 50_000.0 * i, *[0.5] * 14, 0, None) for i in range(12_000)]
+    late = rows.pop(4_000)
+    spark.createDataFrame(rows, frames.FRAMES_SCHEMA).coalesce(1).write.parquet(str(where))
+    state = _state()
+    assert frames.stream_sanitize(spark, str(tmp_path), state).count() == len(rows)
+    spark.createDataFrame([late], frames.FRAMES_SCHEMA).coalesce(1).write.mode("append").parquet(str(where))
+    assert frames.stream_sanitize(spark, str(tmp_path), state).count() == len(rows) + 1
+    repaired = spark.read.parquet(f"{state}/sanitized/touched/batch_id=1")
+    assert sorted(r[1] for r in repaired.collect()) == [3, 4]
+    assert spark.read.parquet(f"{state}/sanitized/rows/batch_id=1").count() == 2_400
