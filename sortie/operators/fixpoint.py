@@ -30,9 +30,15 @@ from sortie.operators.ordered import assign_runs, with_neighbour
 def sanitize_to_fixpoint(frames: DataFrame, max_gap: float = MAX_GAP_TICKS) -> DataFrame:
     """Frames left when passes stop dropping, with ``passes``: the number of
     passes that dropped at least one frame of their flight."""
+    return fixpoint_of_deltas(frame_deltas(frames), max_gap)
+
+
+def fixpoint_of_deltas(deltas: DataFrame, max_gap: float = MAX_GAP_TICKS) -> DataFrame:
+    """:func:`sanitize_to_fixpoint` on the output of ``frame_deltas``, which it
+    reads several times: store it first."""
     keys = list(KEYS)
     order = ["timestamp", *TIEBREAK]
-    d = frame_deltas(frames).select(*keys, *TIEBREAK, "timestamp", CHUNK, "delta")
+    d = deltas.select(*keys, *TIEBREAK, "timestamp", CHUNK, "delta")
     ts, delta = F.col("timestamp"), F.col("delta")
     finite_gap = delta.isNotNull() & ~F.isnan(delta) & (delta >= F.lit(max_gap))
     first_pass_keeps = keep_frame("delta", max_gap)

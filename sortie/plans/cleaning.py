@@ -109,8 +109,9 @@ def frame_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sanitize_to_fixpoint(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixpoint table, written to a new snapshot and read back."""
-    out = write_table(fixpoint.sanitize_to_fixpoint(raw_frames(spark, data_dir)), f"{new_run_dir(spark, 'sanitize_to_fixpoint')}/fixpoint")
-    return spark.read.parquet(out)
+    out_dir = new_run_dir(spark, "sanitize_to_fixpoint")
+    deltas = cleaning.frame_deltas(raw_frames(spark, data_dir)).select("flight_id", "frame_seq", "timestamp", cleaning.CHUNK, "delta")
+    return materialize(fixpoint.fixpoint_of_deltas(materialize(deltas, f"{out_dir}/deltas")), f"{out_dir}/fixpoint")
 
 
 def gap_limit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from sortie.config import new_run_dir
 from sortie.operators import cleaning, fleet, ordered, runs, statistics, triage
 from sortie.operators.manifest import latest_manifest
-from sortie.plans.common import clean, raw_frames
-from sortie.sources.tables import read_manifest, read_vehicles, write_table
+from sortie.plans.common import clean, materialize, raw_frames
+from sortie.sources.tables import read_manifest, read_vehicles
 
 
 def vehicle_fault_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +98,13 @@ def repeat_fault_vehicles(spark: SparkSession, data_dir: str, min_flights: int =
     )
 
 
-def flight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def flight_summary(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """One wide row per flight of the frames table: manifest, vehicle model,
-    lineage, triage KPIs and fault-window count. Every part is first reduced
-    to one row per flight, so the joins never see frames."""
-    frames = raw_frames(spark, data_dir)
-    deltas = cleaning.frame_deltas(frames)
+    lineage, triage KPIs and fault-window count. The frames are ordered once and
+    stored under ``out_dir``. Every part is first reduced to one row per flight,
+    so the joins never see frames."""
+    needed = ["flight_id", "vehicle_id", "frame_seq", "timestamp", "ErrRP", "abAccX", "abAccY", "abAccZ", "labels"]
+    frames = deltas = materialize(cleaning.frame_deltas(raw_frames(spark, data_dir).select(*needed)), f"{out_dir}/deltas")
     enriched = cleaning.enrich(cleaning.sanitize_deltas(deltas, keep_chunk=True))
     lineage = cleaning.lineage_of_deltas(deltas).select("flight_id", "raw_records", "validated_records")
     vehicle = frames.groupBy("flight_id").agg(F.min("vehicle_id").alias("vehicle_id"))
@@ -136,5 +137,5 @@ def flight_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flight_summary_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight summary table, written to a new snapshot and read back."""
-    path = write_table(flight_summary(spark, data_dir), f"{new_run_dir(spark, 'flight_summary_mart')}/flight_summary")
-    return spark.read.parquet(path)
+    out_dir = new_run_dir(spark, "flight_summary_mart")
+    return materialize(flight_summary(spark, data_dir, out_dir), f"{out_dir}/flight_summary")
