@@ -29,9 +29,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages that an earlier document has, and drops documents of which
     nothing is left."""
     cut = repeats.remove_repeats(docs, characters=True).where("n_removed > 0").select("doc_id", F.col("kept").cast("string").alias("kept"))
-    text = F.coalesce("kept", "text")
-    left = docs.join(cut.dropDuplicates(["doc_id"]), "doc_id", "left").where("kept is null or kept <> ''")
-    return left.withColumns({"n_chars": F.when(F.col("kept").isNotNull(), F.length("kept")).otherwise(F.col("n_chars")), "text": text}).select(docs.columns)
+    # Columns go by table, since documents may have any others.
+    kept = F.col("cut.kept")
+    left = docs.alias("docs").join(cut.dropDuplicates(["doc_id"]).alias("cut"), F.col("docs.doc_id") == F.col("cut.doc_id"), "left")
+    changed = {"text": kept, "n_chars": F.length(kept)}
+    column = lambda c: F.col(f"docs.`{c}`")
+    columns = [F.coalesce(changed[c], column(c)).alias(c) if c in changed else column(c) for c in docs.columns]
+    return left.where(kept.isNull() | (kept != "")).select(*columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
