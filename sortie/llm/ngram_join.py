@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortie.llm import scan
+from sortie.llm import counters, scan
 from sortie.llm.components import components
 from sortie.llm.storage import stored, table
 
@@ -27,10 +27,10 @@ SHINGLE_WORDS = 5
 # Similarity as a fraction, so that sizes are compared as whole numbers.
 THRESHOLD = (80, 100)
 
-# The global order of shingles: first by this many hash ranges (levels), then
-# rare ones first, then by hash. A set needs only its lowest levels for its
-# prefix, so only about a third of all shingles are ever counted or moved.
-LEVELS = 4
+# The global order of shingles, rare ones first, goes by counts of their hashes'
+# first bits. The join is exact whatever the order; hashes that share a counter only
+# look more frequent than they are.
+COUNTER_BITS = 21
 # Groups with more shingles than this are cut into blocks compared pair by pair.
 BLOCK_SHINGLES = 1 << 21
 SUFFIX_BINS = 16
@@ -50,70 +50,61 @@ def _set_id(s: np.ndarray) -> np.ndarray:
     return _signed(scan.mix(scan.mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True, dtype=np.uint64) + np.uint64(len(s))))
 
 
-_LEVEL_WIDTH = 0.28 * 2.0**64  # a little more than a prefix's share of a set
-_LEVEL_ENDS = np.array([int(_LEVEL_WIDTH * (k + 1)) for k in range(LEVELS - 1)], np.uint64)
-
-
 def _prefix_size(n: np.ndarray | int) -> np.ndarray | int:
     """Similar sets of which one has ``n`` shingles share one of its first so many."""
     a, b = THRESHOLD
     return n - (a * n + b - 1) // b + 1
 
 
-def _moved(s: np.ndarray) -> tuple[int, int]:
-    """(how many of the lowest hashes of a set make whole levels that hold its
-    prefix, the last of these levels)."""
-    ends = np.searchsorted(s, _LEVEL_ENDS)
-    last = int(np.searchsorted(ends, _prefix_size(len(s))))
-    return (int(ends[last]), last) if last < LEVELS - 1 else (len(s), LEVELS - 1)
-
-
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and set hash, the last level it moves, and how
-    many moved shingles of that level lie behind its prefix."""
+    """Each document's set size and set hash."""
     for batch in batches:
-        rows = []
-        for s in _sets(batch):
-            moved, last = _moved(s) if len(s) else (0, 0)
-            rows.append((len(s), int(_set_id(s)[0]) if len(s) else None, last, moved - _prefix_size(len(s)) if len(s) else 0))
-        sizes, ids, last, spare = zip(*rows) if rows else ((), (), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(last, pa.int32()), pa.array(spare, pa.int64())],
-            ["doc_id", "n_shingles", "set_id", "last_level", "spare"],
-        )
-
-
-def _postings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(shingle, set) of the levels that hold each set's prefix; once a task
-    for texts with equal sets."""
-    seen: set[int] = set()
+        rows = [(len(s), int(_set_id(s)[0]) if len(s) else None) for s in _sets(batch)]
+        sizes, ids = zip(*rows) if rows else ((), ())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())], ["doc_id", "n_shingles", "set_id"])
+
+
+def _counter(s: np.ndarray) -> np.ndarray:
+    return (s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """How many sets have the shingles of each counter."""
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
     for batch in batches:
-        new = {}
         for s in _sets(batch):
-            if len(s) and (set_id := int(_set_id(s)[0])) not in seen:
-                seen.add(set_id)
-                new[set_id] = s[: _moved(s)[0]].copy()
-        if new:
-            heads = list(new.values())
-            owners = np.repeat(np.array(list(new), np.int64), [len(h) for h in heads])
-            yield pa.RecordBatch.from_arrays([pa.array(_signed(np.concatenate(heads))), pa.array(owners)], ["shingle", "set_id"])
-
-
-def _shared_prefixes(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """(shingle, set_id) of prefix shingles that different sets have."""
-    postings = docs.mapInArrow(_postings, "shingle long, set_id long")
-    shared = stored(
-        postings.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b").select("shingle", "sets"),
-        "ngram_join",
-    )
-    # Unsigned hash order is the order of the sign-flipped value.
-    level = F.least(F.lit(LEVELS - 1), F.floor((F.col("shingle").cast("double") + F.when(F.col("shingle") < 0, 2.0**64).otherwise(0.0)) / _LEVEL_WIDTH)).cast("int")
-    found = postings.join(shared, "shingle").select("shingle", "set_id", "sets", level.alias("level")).join(classes.select("set_id", "last_level", "spare"), "set_id")
-    # Unshared shingles are the rarest of their level. What lies behind the
-    # prefix is therefore the most frequent part of the last level. Rows that
-    # several tasks delivered have one rank.
-    behind = F.dense_rank().over(Window.partitionBy("set_id").orderBy(F.desc("level"), F.desc("sets"), F.desc("shingle")))
-    return found.withColumn("behind", behind).where("level < last_level or behind > spare").select("shingle", "set_id")
+            np.add.at(counts, _counter(s), 1)
+    return counts
+
+
+def _prefixes(docs: DataFrame) -> DataFrame:
+    """(shingle, set_id) of the rarest shingles of each set, so many that similar
+    sets share one. Equal sets come once a task."""
+    # Ranks instead of counts: they take half the room on their way to the tasks.
+    rank = np.unique(counters.summed(docs, _count, 1 << COUNTER_BITS), return_inverse=True)[1].astype(np.int32)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            new = {}
+            for s in _sets(batch):
+                if len(s) and (set_id := int(_set_id(s)[0])) not in seen:
+                    seen.add(set_id)
+                    new[set_id] = s[np.argsort(rank[_counter(s)], kind="stable")[: _prefix_size(len(s))]]
+            if new:
+                owners = np.repeat(np.array(list(new), np.int64), [len(p) for p in new.values()])
+                yield pa.RecordBatch.from_arrays([pa.array(_signed(np.concatenate(list(new.values())))), pa.array(owners)], ["shingle", "set_id"])
+
+    return docs.mapInArrow(run, "shingle long, set_id long")
+
+
+def candidate_groups(docs: DataFrame) -> DataFrame:
+    """(set_id, candidates): sets that share a prefix shingle, directly or through
+    others, have the same ``candidates``. Sets that share none are left out."""
+    prefixes = _prefixes(docs)
+    shared = stored(prefixes.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").select("shingle", "first"), "ngram_join")
+    # Sets that share a shingle are tied to the first of them.
+    return components(prefixes.join(shared, "shingle").select("set_id", "first")).select(F.col("node").alias("set_id"), F.col("component").alias("candidates"))
 
 
 def similar_links(sets: list[np.ndarray], side: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -229,13 +220,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Rows without an id are left out, since nothing could refer to them.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    sizes = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, last_level int, spare long"), "ngram_join")
-    classes = stored(sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "last_level", "spare"))), "ngram_join")
-    prefixes = stored(_shared_prefixes(docs, classes).distinct(), "ngram_join")
-    # Sets that share a prefix shingle are tied to the first of them.
-    first = prefixes.groupBy("shingle").agg(F.min("set_id").alias("first"))
-    candidates = components(prefixes.join(first, "shingle").select("set_id", "first")).select(F.col("node").alias("set_id"), F.col("component").alias("candidates"))
-    members = classes.join(candidates, "set_id")
+    sizes = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long"), "ngram_join")
+    classes = stored(sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "ngram_join")
+    members = classes.join(candidate_groups(docs), "set_id")
     volume = members.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     members = members.join(volume, "candidates").select("doc_id", "candidates", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"))
     others = F.explode(F.expr("transform(sequence(0, cast(blocks as int) - 1), i -> struct(least(i, block) as first_block, greatest(i, block) as second_block))"))

@@ -84,6 +84,16 @@ def test_similar_documents_equal_brute_force(docs, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_recurring_phrases_alone_make_no_candidates(spark):
+    rng = random.Random(12)
+    phrases = [" ".join(rng.choices(WORDS, k=12)) for _ in range(40)]
+    texts = [" ".join(f"{rng.choice(phrases)} own{i}a{k} own{i}b{k}" for k in range(8)) for i in range(300)]
+    docs = spark.createDataFrame([*enumerate(texts), (300, texts[0] + " more")], "doc_id long, text string")
+    groups = [r["candidates"] for r in ngram_join.candidate_groups(docs).collect()]
+    # Only the text and its longer copy, and few that share a counter by chance.
+    assert 2 <= len(groups) <= 12
+
+
 def test_links_of_a_large_group_connect_what_pairs_connect():
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**63, 120, dtype=np.uint64)
