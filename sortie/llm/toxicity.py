@@ -2,7 +2,8 @@
 
 Besides a weight per term, the model learns a short vector per term; the dot
 product of two terms' vectors is the weight of their meeting in one text. An
-insult beside a mention of a group can so weigh more than both alone.
+insult beside a mention of a group can so weigh more than both alone. Terms enter
+the model if they tell toxic texts by themselves or beside another term.
 
 The model is fitted on a bounded sample of labelled texts; every text is scored
 whole.
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sortie.llm import scan
+from sortie.llm import counters, scan
 from sortie.llm.storage import stored, table
 
 # At most so many labelled texts are learned from, drawn by a hash of their ids.
@@ -28,6 +29,13 @@ BUCKETS = 1 << 22
 TERMS = 4_096
 LEAST_TEXTS = 4
 LEAST_APART = 2.0
+# Words that tell only beside another one are found among pairs of words at most
+# so many different words apart. Pairs are counted by hash first; those whose shares
+# lie far apart are then counted one by one.
+BESIDE = 16
+PAIR_COUNTERS = 1 << 21
+PAIR_APART = 5.0
+PAIR_TERMS = 1_024
 DECAY = 0.2
 FACTORS = 8
 # A term is a word or the first bytes of a longer word: inflected and compound
@@ -82,6 +90,62 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _pairs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """(row, smaller term, larger term, counter) of words near each other; each
+    pair once a text, since only the first place of every word counts."""
+    for row, data, offsets in scan.text_runs(texts):
+        words = scan.Words(_APART[data], offsets)
+        owner = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
+        bucket = (words.hash & np.uint64(BUCKETS - 1)).astype(np.int64)
+        first = np.sort(np.unique(owner * BUCKETS + bucket, return_index=True)[1])
+        owner, bucket = owner[first], bucket[first]
+        for gap in range(1, BESIDE + 1):
+            near = owner[gap:] == owner[:-gap]
+            x, y = bucket[gap:][near], bucket[:-gap][near]
+            a, b = np.minimum(x, y), np.maximum(x, y)
+            counter = scan.mix((a * BUCKETS + b).astype(np.uint64)) & np.uint64(PAIR_COUNTERS - 1)
+            yield row + owner[gap:][near], a, b, counter.astype(np.int64)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    """Texts with the pairs of each counter, first other texts, then toxic ones."""
+    counts = np.zeros(2 * PAIR_COUNTERS, np.int64)
+    for batch in batches:
+        toxic = np.asarray(batch.column("toxic"))
+        for row, _, _, counter in _pairs(batch.column("text")):
+            np.add.at(counts, toxic[row] * PAIR_COUNTERS + counter, 1)
+    return counts
+
+
+def _apart(toxic, other, totals: dict[int, int]):
+    """How far the shares of toxic and of other texts lie apart, in standard
+    errors; of two columns or two arrays."""
+    n, m = max(totals.get(1, 0), 1), max(totals.get(0, 0), 1)
+    a, b = toxic / n, other / m
+    return ((a - b) * (a - b) / ((a + 1e-4) / n + (b + 1e-4) / m)) ** 0.5
+
+
+def _terms_of_pairs(sample: DataFrame, single: DataFrame, totals: dict[int, int]) -> DataFrame:
+    """Terms of pairs that tell more than either term does by itself. ``single``
+    has each ``term`` with how far ``apart`` it is."""
+    other, toxic = counters.summed(sample, _count_pairs, 2 * PAIR_COUNTERS).reshape(2, -1)
+    telling = _apart(toxic, other, totals) >= PAIR_APART
+
+    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mark = np.asarray(batch.column("toxic"))
+            for row, a, b, counter in _pairs(batch.column("text")):
+                hit = telling[counter]
+                yield pa.RecordBatch.from_arrays([pa.array(a[hit]), pa.array(b[hit]), pa.array(mark[row[hit]])], ["a", "b", "toxic"])
+
+    pairs = sample.mapInArrow(named, "a long, b long, toxic long").groupBy("a", "b").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("other"))
+    pairs = pairs.where(F.col("toxic") + F.col("other") >= LEAST_TEXTS).select("a", "b", _apart(F.col("toxic"), F.col("other"), totals).alias("together")).where(F.col("together") >= PAIR_APART)
+    for side in ("a", "b"):
+        pairs = pairs.join(single.select(F.col("term").alias(side), F.col("apart").alias(f"{side}_apart")), side)
+    more = pairs.where(F.col("together") >= F.greatest("a_apart", "b_apart") + LEAST_APART)
+    return more.select(F.explode(F.array("a", "b")).alias("term"), "together").groupBy("term").agg(F.max("together").alias("together")).orderBy(F.desc("together"), "term").limit(PAIR_TERMS)
+
+
 def _known(terms: np.ndarray, owner: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(terms):
         return owner[:0], bucket[:0]
@@ -139,12 +203,11 @@ def train(docs: DataFrame, labels: DataFrame) -> Model:
     # The sample is bounded, so it may travel to every task.
     sample = stored(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").join(F.broadcast(marked), "doc_id").select("text", "toxic"), "toxicity")
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    a, b = F.col("toxic") / max(totals.get(1, 0), 1), F.col("other") / max(totals.get(0, 0), 1)
     counted = sample.mapInArrow(_count, "term long, toxic long, other long").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    # How far the two shares lie apart, in standard errors.
-    apart = F.abs(a - b) / F.sqrt((a + 1e-4) / max(totals.get(1, 0), 1) + (b + 1e-4) / max(totals.get(0, 0), 1))
-    chosen = counted.where((F.col("toxic") + F.col("other") >= LEAST_TEXTS) & (apart >= LEAST_APART)).orderBy(F.desc(apart), "term").limit(TERMS)
-    terms = np.sort(np.array([r["term"] for r in chosen.select("term").collect()], np.int64))
+    single = stored(counted.where(F.col("toxic") + F.col("other") >= LEAST_TEXTS).select("term", _apart(F.col("toxic"), F.col("other"), totals).alias("apart")), "toxicity")
+    alone = single.where(F.col("apart") >= LEAST_APART).orderBy(F.desc("apart"), "term").limit(TERMS)
+    chosen = alone.select("term").union(_terms_of_pairs(sample, single, totals).select("term")).distinct()
+    terms = np.sort(np.array([r["term"] for r in chosen.collect()], np.int64))
     examples = sample.mapInArrow(_examples(terms), "toxic long, terms binary").toArrow()
     parts = [np.frombuffer(t, np.int32) for t in examples["terms"].to_pylist()]
     owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])

@@ -165,6 +165,29 @@ def test_toxic_words_are_learned(spark, empty):
     assert toxicity.score(empty, toxicity.train(empty, data)).count() == 0
 
 
+def test_pairs_of_harmless_words_are_learned(spark):
+    rng = random.Random(14)
+    # Every word is as frequent in toxic texts as in others; only pairs tell.
+    left, right = ("stupid", "lazy"), ("northerners", "gardeners")
+    rows = []
+    for i in range(1_000):
+        a, b = rng.randrange(2), rng.randrange(2)
+        words = rng.choices(WORDS, k=20)
+        words.insert(rng.randrange(20), left[a])
+        words.insert(rng.randrange(20), right[b])
+        rows.append((i, " ".join(words), int(a == b)))
+    data = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(data.where("doc_id < 700"), data)
+
+    def accuracy() -> float:
+        scores = {r["doc_id"]: r["score"] for r in toxicity.score(data.where("doc_id >= 700"), model).collect()}
+        return sum((scores[i] >= 0.5) == bool(y) for i, _, y in rows[700:]) / 300
+
+    assert accuracy() >= 0.9
+    model.factors = np.zeros_like(model.factors)
+    assert accuracy() < 0.65
+
+
 def test_every_token_is_packed_once(docs, empty):
     pieces = packing.pack_documents(docs, vocabulary("byte_bpe_50k.json")).toPandas()
     total = pieces.groupby("doc_id").agg(placed=("length", "sum"), tokens=("doc_tokens", "first"))
