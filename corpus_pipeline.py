@@ -39,8 +39,9 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps documents without passages of the benchmark."""
-    leaks = decontamination.find_passages(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
+    """Keeps documents without passages of the benchmark. Items under five words
+    occur in clean texts by chance and drop nothing."""
+    leaks = decontamination.find_passages(docs, table(spark, folder, "benchmark")).where("item_words >= 5").select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
