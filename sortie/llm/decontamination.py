@@ -6,6 +6,9 @@ that look at it. Every window of items and documents is hashed, and however the
 replaced words of a passage lie, some window looks at none of them. Where a seed
 matches, the document's words are laid beside the item's and compared one by one.
 
+Long items have long seeds, which everyday phrases seldom hold. Items of a few words
+must stand in the document whole and unchanged.
+
 Everything runs as DataFrame expressions.
 """
 
@@ -16,11 +19,13 @@ from pyspark.sql import functions as F
 
 from sortie.llm.storage import stored, table
 
-# Word positions that each mask looks at. With the first alone, 15 words of which
-# every fourth is replaced would have no seed.
-MASKS = ((0, 1, 2, 3), (0, 1, 2, 4))
-# Shorter items match nothing.
+# Items with fewer words than this are sought whole, without replaced words.
 LEAST_WORDS = 9
+# Word positions that each mask looks at, for items from LEAST_WORDS and from
+# LONG_WORDS on. Each set leaves a seed however the replaced words lie.
+MASKS = ((0, 1, 2, 3), (0, 1, 2, 4))
+LONG_WORDS = 12
+LONG_MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 4, 8, 9), (0, 1, 6, 7, 9, 10), (0, 1, 2, 4, 5, 6))
 # A passage is a stretch of so many words, or a whole shorter item, of which at
 # least this share stands at its place in the document.
 PASSAGE_WORDS = 20
@@ -34,11 +39,20 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
 
 
-def _seeds() -> Column:
-    """(word position, seed) of every window of the column ``words``."""
+def masks(n: int) -> tuple[tuple[int, ...], ...]:
+    """The masks for items of ``n`` words."""
+    if n < LEAST_WORDS:
+        return (tuple(range(n)),)
+    return MASKS if n < LONG_WORDS else LONG_MASKS
+
+
+def _seeds(chosen: list[tuple[tuple[int, ...], str]]) -> Column:
+    """(word position, seed) of every window of the column ``words`` under each
+    mask whose condition holds."""
     windows = (
-        f"transform(if(size(words) > {mask[-1]}, sequence(0, size(words) - {mask[-1] + 1}), array()), i -> struct(i as at, xxhash64({k}, {', '.join(f'words[i + {p}]' for p in mask)}) as seed))"
-        for k, mask in enumerate(MASKS)
+        f"transform(if({condition} and size(words) > {mask[-1]}, sequence(0, size(words) - {mask[-1] + 1}), array()), "
+        f"i -> struct(i as at, xxhash64({sum(1 << p for p in mask)}, {', '.join(f'words[i + {p}]' for p in mask)}) as seed))"
+        for mask, condition in chosen
     )
     return F.expr(f"concat({', '.join(windows)})")
 
@@ -49,15 +63,21 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     Returns one row per document and item that meet: ``doc_id``, ``item_id``,
     ``first_word`` (where the item's first word would stand in the document, may
     be negative), ``matched_words`` (item words at their place) and
-    ``item_words``. Items under nine words are too short to tell a leak from
-    chance and match nothing, as do null and empty texts.
+    ``item_words``. Items under nine words are found only unchanged; very short
+    ones also occur by chance, which ``item_words`` lets a caller judge. Null and
+    empty texts match nothing. Repeated rows change nothing.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = stored(items.where("item_id is not null").select("item_id", words(F.col("text")).alias("words")).where(F.size("words") >= LEAST_WORDS).distinct(), "decontamination")
-    item_seeds = stored(items.select("item_id", F.size("words").alias("n"), F.explode(_seeds()).alias("s")).select("item_id", "n", F.col("s.at").alias("item_at"), "s.seed"), "decontamination")
+    items = stored(items.where("item_id is not null").select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct(), "decontamination")
+    # At most LONG_WORDS values; documents are hashed only under masks of some item.
+    length = f"least(size(words), {LONG_WORDS})"
+    lengths = sorted(r["n"] for r in items.select(F.expr(length).alias("n")).distinct().collect()) or [LONG_WORDS]
+    of_items = [(mask, f"{length} = {n}") for n in lengths for mask in masks(n)]
+    of_docs = [(mask, "true") for mask in dict.fromkeys(mask for mask, _ in of_items)]
+    item_seeds = stored(items.select("item_id", F.size("words").alias("n"), F.explode(_seeds(of_items)).alias("s")).select("item_id", "n", F.col("s.at").alias("item_at"), "s.seed"), "decontamination")
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
-    doc_seeds = docs.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", F.explode(_seeds()).alias("s")).select("doc_id", "s.at", "s.seed")
+    doc_seeds = docs.select("doc_id", words(F.col("text")).alias("words")).select("doc_id", F.explode(_seeds(of_docs)).alias("s")).select("doc_id", "s.at", "s.seed")
     hits = doc_seeds.join(item_seeds, "seed").select("doc_id", "item_id", "n", (F.col("at") - F.col("item_at")).alias("first_word")).distinct()
     hits = stored(hits.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "n", "first_word")).alias("hits")), "decontamination")
 
@@ -69,8 +89,9 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     stretch = F.expr(f"least(item_words, {PASSAGE_WORDS})")
     best = F.expr("array_max(transform(sequence(0, item_words - stretch), s -> aggregate(slice(same, s + 1, stretch), 0, (a, x) -> a + x)))")
     matched = F.expr("aggregate(same, 0, (a, x) -> a + x)")
+    least = F.when(F.col("item_words") < LEAST_WORDS, F.col("item_words")).otherwise(F.ceil(F.col("stretch") * SIMILARITY))
     return (
-        compared.withColumn("stretch", stretch).where(best >= F.ceil(F.col("stretch") * SIMILARITY))
+        compared.withColumn("stretch", stretch).where(best >= least)
         .groupBy("doc_id", "item_id").agg(F.max(F.struct(matched.alias("matched_words"), "first_word", "item_words")).alias("m"))
         .select("doc_id", "item_id", "m.first_word", "m.matched_words", "m.item_words")
     )

@@ -139,11 +139,38 @@ def test_passages_with_replaced_words_are_found(spark, docs, empty):
 
 def test_every_accepted_replacement_leaves_a_seed():
     for n in range(decontamination.LEAST_WORDS, decontamination.PASSAGE_WORDS + 1):
-        windows = [{i + p for p in mask} for mask in decontamination.MASKS for i in range(n - mask[-1])]
+        windows = [{i + p for p in mask} for mask in decontamination.masks(n) for i in range(n - mask[-1])]
         for replaced in itertools.combinations(range(n), n - math.ceil(n * decontamination.SIMILARITY)):
             assert any(w.isdisjoint(replaced) for w in windows), (n, replaced)
 
 
+def test_passages_equal_brute_force(spark):
+    rng = random.Random(21)
+    items = [[rng.choice(WORDS) for _ in range(n)] for n in (1, 2, 3, 5, 8, 9, 10, 11, 12, 15, 20, 26)]
+    texts = []
+    for _ in range(60):
+        words = rng.choices(WORDS, k=rng.randint(0, 12))
+        for item in rng.sample(items, 2):
+            words += [w if rng.random() > 0.15 else "other" for w in item] + rng.choices(WORDS, k=3)
+        texts.append(words)
+
+    def found(words: list[str], item: list[str]) -> bool:
+        n, part = len(item), min(len(item), 20)
+        least = n if n < 9 else math.ceil(part * 0.8)
+        for at in range(-n + 1, len(words)):
+            same = [0 <= at + k < len(words) and words[at + k] == w for k, w in enumerate(item)]
+            if any(sum(same[s : s + part]) >= least for s in range(n - part + 1)):
+                return True
+        return False
+
+    expected = {(d, i) for d, words in enumerate(texts) for i, item in enumerate(items) if found(words, item)}
+    docs = spark.createDataFrame([(d, " ".join(words)) for d, words in enumerate(texts)] * 2, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)] * 2, "item_id long, text string")
+    rows = [(r["doc_id"], r["item_id"]) for r in decontamination.find_passages(docs, benchmark).collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == expected
+    assert {i for _, i in rows} == set(range(len(items)))
+
+
 def test_short_and_much_changed_items_are_found_at_any_place(spark):
     item = [f"{w}{i}" for i, w in enumerate(WORDS[:15])]
     changed = [w if i % 4 != 3 else "other" for i, w in enumerate(item)]
