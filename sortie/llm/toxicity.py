@@ -165,6 +165,22 @@ def _examples(terms: np.ndarray):
     return run
 
 
+class _Sums:
+    """Adds up rows of a matrix, ``take`` naming the row and ``into`` the sum that
+    each belongs to."""
+
+    def __init__(self, take: np.ndarray, into: np.ndarray, size: int):
+        order = np.argsort(into, kind="stable")
+        self.take, self.size = take[order], size
+        self.found, self.starts = np.unique(into[order], return_index=True)
+
+    def __call__(self, rows: np.ndarray) -> np.ndarray:
+        sums = np.zeros((self.size, rows.shape[1]))
+        for k, column in enumerate(np.ascontiguousarray(rows.T)):
+            sums[self.found, k] = np.add.reduceat(column[self.take], self.starts)
+        return sums
+
+
 def _fit(terms: np.ndarray, toxic: np.ndarray, owner: np.ndarray, term: np.ndarray, steps: int = 250) -> Model:
     """Minimises the logistic loss with decay by Adam over all examples."""
     n = max(len(toxic), 1)
@@ -175,15 +191,14 @@ def _fit(terms: np.ndarray, toxic: np.ndarray, owner: np.ndarray, term: np.ndarr
         return model
     parameters = np.column_stack([model.weights, model.factors])
     first, second, bias = np.zeros_like(parameters), np.zeros_like(parameters), np.zeros(2)
+    over_terms, over_texts = _Sums(term, owner, n), _Sums(owner, term, len(terms))
     for step in range(1, steps + 1):
-        model.weights, model.factors = parameters[:, 0], parameters[:, 1:]
-        error = model.scores(owner, term, n) - toxic
-        gradient = np.empty_like(parameters)
-        e = error[owner]
-        gradient[:, 0] = np.bincount(term, e, len(terms))
-        for k, f in enumerate(model.factors.T, 1):
-            total = np.bincount(owner, f[term], n)
-            gradient[:, k] = np.bincount(term, e * (total[owner] - f[term]), len(terms))
+        factors = parameters[:, 1:]
+        sums = over_terms(np.column_stack([parameters, (factors**2).sum(1)]))
+        z = model.bias + sums[:, 0] + 0.5 * ((sums[:, 1:-1] ** 2).sum(1) - sums[:, -1])
+        error = 1 / (1 + np.exp(-np.clip(z, -30, 30))) - toxic
+        gradient = over_texts(np.column_stack([error, error[:, None] * sums[:, 1:-1]]))
+        gradient[:, 1:] -= gradient[:, :1] * factors
         gradient = (gradient + DECAY * parameters) / n
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient**2
         parameters = parameters - 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
