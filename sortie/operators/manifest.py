@@ -20,6 +20,10 @@ from sortie.schema import MANIFEST_COLUMNS
 HISTORY_COLUMNS = [*MANIFEST_COLUMNS, "valid_from", "valid_to", "is_current"]
 
 
+# Seconds after its expected arrival from which a frame counts as late.
+LATE_AFTER_S = 300.0
+
+
 def latest_manifest(manifest: DataFrame, *columns: str) -> DataFrame:
     """One row per flight: ``flight_id`` and ``columns`` (all when none are
     named) of its latest upload. ``max_by`` aggregates partially before the
@@ -140,10 +144,9 @@ def wall_clock(frames: DataFrame, manifest: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(frames: DataFrame, manifest: DataFrame, late_after_s: float = 300.0) -> DataFrame:
-    """Per flight with a manifest start: timed frames, frames received more
-    than ``late_after_s`` after their expected arrival (start plus tick
-    offset), and the worst lateness in seconds."""
+def arrival_lateness(frames: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per timed frame of a flight with a manifest start, ``lateness_s``: how long
+    after its expected arrival (start plus tick offset) it was received."""
     raw = distinct_frames(frames).where(F.col("timestamp").isNotNull() & ~F.isnan("timestamp"))
     t0 = raw.groupBy("flight_id").agg(F.min("timestamp").alias("t0"))
     m = latest_manifest(manifest, "started_at").where(F.col("started_at").isNotNull())
@@ -152,15 +155,17 @@ def late_arrivals(frames: DataFrame, manifest: DataFrame, late_after_s: float =
         (_micros("received_at") - _micros("started_at")).cast("double")
         - (F.col("timestamp") - F.col("t0"))
     ) / F.lit(1e6)
-    return (
-        raw.join(starts, "flight_id")
-        .withColumn("_late", lateness)
-        .groupBy("flight_id")
-        .agg(
-            F.count(F.lit(1)).alias("eligible_frames"),
-            F.count_if(F.col("_late") > F.lit(late_after_s)).alias("late_frames"),
-            F.max("_late").alias("max_lateness_s"),
-        )
+    return raw.join(starts, "flight_id").select("flight_id", "frame_seq", lateness.alias("lateness_s"))
+
+
+def late_arrivals(frames: DataFrame, manifest: DataFrame, late_after_s: float = LATE_AFTER_S) -> DataFrame:
+    """Per flight with a manifest start: timed frames, frames received more
+    than ``late_after_s`` after their expected arrival, and the worst lateness
+    in seconds."""
+    return arrival_lateness(frames, manifest).groupBy("flight_id").agg(
+        F.count(F.lit(1)).alias("eligible_frames"),
+        F.count_if(F.col("lateness_s") > F.lit(late_after_s)).alias("late_frames"),
+        F.max("lateness_s").alias("max_lateness_s"),
     )
 
 

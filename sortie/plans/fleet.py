@@ -98,6 +98,12 @@ def repeat_fault_vehicles(spark: SparkSession, data_dir: str, min_flights: int =
     )
 
 
+def mission_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per vehicle model, how long flights last before their first critical
+    oscillation."""
+    return fleet.survival(clean(spark, data_dir), read_vehicles(spark, data_dir))
+
+
 def flight_summary(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """One wide row per flight of the frames table: manifest, vehicle model,
     lineage, triage KPIs and fault-window count. The frames are ordered once and
