@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sortie.functions.expressions import nan_to_null
 from sortie.operators.cleaning import CHUNK, KEYS
 from sortie.operators.ordered import running_max, time_chunk
+from sortie.operators.triage import kpis_of_seconds, second_partials
 
 
 def _phase() -> Column:
@@ -55,6 +56,23 @@ def phase_fault_profile(enriched: DataFrame, plans: DataFrame) -> DataFrame:
     return profile.select("phase", "fault_label", "record_count", share.alias("phase_share"), "avg_rp_error", "peak_shock_g")
 
 
+def leg_debrief(enriched: DataFrame, plans: DataFrame) -> DataFrame:
+    """Per planned leg, begun or not: its phase, planned and flown seconds, frames
+    and triage KPIs over its own frames. ``enriched`` may hold several logs of a
+    flight, told apart by ``source``. A second shared by two legs can count in both;
+    a leg without frames has no measures and no alert."""
+    leg, first = [*KEYS, "leg_no"], ["timestamp", "frame_seq", "source"]
+    frames = enriched.select(*KEYS, *first, "second_bucket", "labels", "ErrRP", "total_kinetic_shock_g")
+    frames = with_leg(frames, plans).where(F.col("leg").isNotNull()).withColumn("leg_no", F.col("leg.leg_no"))
+    # A second's last frame comes from the least negated timestamp.
+    seconds = second_partials(frames.withColumn("_until", -F.col("timestamp")), leg, least=["timestamp", "_until"], order=first)
+    spans = seconds.groupBy(*leg).agg(F.sum("frames").alias("frames"), (-(F.min("_until") + F.min("timestamp")) / F.lit(1e6)).alias("flown_s"))
+    debrief = legs_of(plans).join(spans, leg, "left").join(kpis_of_seconds(seconds, leg), leg, "left")
+    return debrief.fillna(False, ["elevated_drift", "critical_trauma"]).fillna(0, ["frames", "total_anomalous_seconds"]).select(
+        *leg, "phase", "planned_s", "frames", "flown_s", "avg_err", "max_shock", "elevated_drift", "critical_trauma", "total_anomalous_seconds"
+    )
+
+
 def plan_check(plans: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per planned flight: legs, those begun, planned seconds (NULL if a leg has
     none), logged seconds between the first and last of ``ticks`` (flight_id,

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sortie.config import new_run_dir
 from sortie.functions.expressions import fault_index, label_of_index
 from sortie.operators import cleaning, missions, runs, statistics, triage
+from sortie.operators.manifest import LATE_AFTER_S, arrival_lateness
 from sortie.plans.common import clean, materialize
 from sortie.plans.ingest import combine_raw_frames
 from sortie.schema import ALL_LABELS, NORMAL_LABEL
@@ -141,3 +143,32 @@ def mission_plan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed, _ = parse_log_lines(read_log_lines(spark, data_dir))
     ticks = read_frames(spark, data_dir).select("flight_id", "timestamp").unionByName(parsed.select("flight_id", "timestamp"))
     return missions.plan_check(read_mission_legs(spark, data_dir), ticks)
+
+
+def run_mission_debrief(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict:
+    """Debrief the missions: write the KPIs of every leg over the sanitized frames
+    of both kinds of log, the plan comparison per flight and the faults by phase."""
+    out_dir = out_dir or new_run_dir(spark, "mission_debrief")
+    frames = cleaning.enrich(spark.read.parquet(run_intake_triage(spark, data_dir, f"{out_dir}/intake")["sanitized"]))
+    return {
+        "legs": write_table(missions.leg_debrief(frames, read_mission_legs(spark, data_dir)), f"{out_dir}/legs"),
+        "plan_check": write_table(mission_plan_check(spark, data_dir), f"{out_dir}/plan_check"),
+        "phases": write_table(phase_fault_profile(spark, data_dir), f"{out_dir}/phases"),
+    }
+
+
+def mission_debrief(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.parquet(run_mission_debrief(spark, data_dir)["legs"])
+
+
+def triage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late frames changed the triage of each flight that had some: the picture
+    without them, sanitized anew, against the one of all frames."""
+    out_dir = new_run_dir(spark, "triage_revisions")
+    lateness = arrival_lateness(read_frames(spark, data_dir, with_received_at=True), read_manifest(spark, data_dir))
+    late = materialize(lateness.where(F.col("lateness_s") > F.lit(LATE_AFTER_S)).select("flight_id", "frame_seq"), f"{out_dir}/late")
+    flights = late.groupBy("flight_id").agg(F.count(F.lit(1)).alias("late_frames"))
+    frames = read_frames(spark, data_dir).join(flights, "flight_id", "left_semi")
+    in_time = frames.join(late, ["flight_id", "frame_seq"], "left_anti")
+    first, final = (triage.kpi_summary(cleaning.clean_frames(f)) for f in (in_time, frames))
+    return flights.join(triage.kpi_revisions(first, final), "flight_id")
