@@ -343,7 +343,10 @@ def test_common_notices_are_named(spark, docs):
         ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:", "BSD"),
         ("SPDX-License-Identifier: BSD-3-Clause", "BSD"), ("This Source Code Form is subject to the terms of the Mozilla Public", "MPL-2.0"),
         ("SPDX-License-Identifier: CC-BY-SA-4.0", "CC-BY-SA"), ("SPDX-License-Identifier: Artistic-2.0", "unknown"),
-        ("it under the terms of the GNU Lesser General Public License as published by", "unknown"), ("All rights reserved by the city.", "unknown"),
+        ("MIT licensed", "MIT"), ("The licence is MIT", "MIT"), ("Licensed under GPLv3", "GPL"), ("License: BSD", "BSD"), ("GPLv2+", "GPL"),
+        ("Text available under CC BY-SA 3.0", "CC-BY-SA"), ("Released under CC0 by its authors.", "CC0"), ("The map is in the public domain.", "Public-Domain"),
+        ("SPDX-License-Identifier: AGPL-3.0-only", "AGPL"), ("SPDX-License-Identifier: ISC", "ISC"), ("zlib License", "Zlib"), ("Eclipse Public License - v 2.0", "EPL"),
+        ("it under the terms of the GNU Lesser General Public License as published by", "LGPL"), ("All rights reserved by the city.", "unknown"),
     ]
     texts = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(notices)], "doc_id long, text string")
     found = {r["text"]: r["family"] for r in licenses.find_licenses(texts, *licenses.train(docs)).collect()}
