@@ -3,9 +3,10 @@ sets have a Jaccard similarity of at least a threshold, as components.
 
 The join is exact. Documents with equal sets are one class from the start. A
 global order, rare shingles first, gives each set a short prefix such that two
-similar sets always share a prefix shingle. Classes that share one are brought
-together, and inside those groups candidates pass a length, a positional and a
-suffix filter before one verification on the whole sets. Pairs whose documents
+similar sets always share a prefix shingle. Classes that share one and whose
+sketches do not rule out that they are similar are brought together, and inside
+those groups candidates pass a length, a positional and a suffix filter before one
+verification on the whole sets. Pairs whose documents
 are already connected are not looked at again, so a large group of near copies
 costs links in proportion to its size, not to its square.
 """
@@ -34,6 +35,10 @@ COUNTER_BITS = 21
 # Groups with more shingles than this are cut into blocks compared pair by pair.
 BLOCK_SHINGLES = 1 << 21
 SUFFIX_BINS = 16
+# A sketch has about a bit for each shingle, within these bounds.
+SKETCH_BITS = (1 << 6, 1 << 13)
+# Sketches are compared in batches of about so many bytes.
+SKETCH_BATCH = 1 << 24
 
 
 def _signed(h: np.ndarray) -> np.ndarray:
@@ -56,12 +61,28 @@ def _prefix_size(n: np.ndarray | int) -> np.ndarray | int:
     return n - (a * n + b - 1) // b + 1
 
 
+def _sketch(s: np.ndarray) -> bytes:
+    """For each bit, whether an odd number of shingles falls on it. Two sketches
+    differ in no more bits than there are shingles in only one of the sets."""
+    bits = min(max(1 << (len(s).bit_length() - 1), SKETCH_BITS[0]), SKETCH_BITS[1])
+    odd = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's set size and set hash."""
+    """Each document's set size, set hash and sketch."""
     for batch in batches:
-        rows = [(len(s), int(_set_id(s)[0]) if len(s) else None) for s in _sets(batch)]
-        sizes, ids = zip(*rows) if rows else ((), ())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())], ["doc_id", "n_shingles", "set_id"])
+        rows = [(len(s), int(_set_id(s)[0]), _sketch(s)) if len(s) else (0, None, None) for s in _sets(batch)]
+        sizes, ids, sketches = zip(*rows) if rows else ((), (), ())
+        columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch"])
+
+
+def _described(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document's set, and the distinct sets with their first document."""
+    sizes = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long, sketch binary"), "ngram_join")
+    first = [F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")]
+    return sizes, stored(sizes.where("set_id is not null").groupBy("set_id").agg(*first), "ngram_join")
 
 
 def _counter(s: np.ndarray) -> np.ndarray:
@@ -98,13 +119,95 @@ def _prefixes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "shingle long, set_id long")
 
 
-def candidate_groups(docs: DataFrame) -> DataFrame:
-    """(set_id, candidates): sets that share a prefix shingle, directly or through
-    others, have the same ``candidates``. Sets that share none are left out."""
+def _chains(group: np.ndarray, size: np.ndarray, sketch: np.ndarray, folded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows that connect, inside each run of equal ``group``, exactly those
+    rows which a chain of possibly similar pairs connects, leaving out pairs of two
+    ``folded`` sketches. All groups go on at the same time: each compares one row with
+    those that it has not reached yet."""
+    a, b = THRESHOLD
+    row, new = np.arange(len(group)), np.ones(len(group), bool)
+    while len(row):
+        starts = np.flatnonzero(np.diff(group[row], prepend=-1))
+        lengths = np.diff(starts, append=len(row))
+        # A row that was reached comes before new ones.
+        place = np.arange(len(row))
+        chosen = np.minimum.reduceat(place + new * len(row), starts) % len(row)
+        new[chosen] = False
+        other = np.flatnonzero(new)
+        x, y = row[np.repeat(chosen, lengths)[other]], row[other]
+        both = size[x] + size[y]
+        near = (b * np.minimum(size[x], size[y]) >= a * np.maximum(size[x], size[y])) & ~(folded[x] & folded[y])
+        near[near] = (a + b) * np.bitwise_count(sketch[x[near]] ^ sketch[y[near]]).sum(1, dtype=np.int64) <= (b - a) * both[near]
+        yield x[near], y[near]
+        new[other[near]] = False
+        goes_on = np.repeat(np.logical_or.reduceat(new, starts), lengths)
+        goes_on[chosen] = False
+        row, new = row[goes_on], new[goes_on]
+
+
+def possible_links(group: np.ndarray, size: np.ndarray, sketches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows of the same group, by which all rows are connected that may be
+    similar by their sizes and sketches. Rows of a group are together."""
+    length = np.array([len(s) for s in sketches])
+    found = [(np.zeros(0, np.int64),) * 2]
+    for n in np.unique(length).tolist():
+        # Sizes of similar sets are so close that one sketch is at most twice as long
+        # as the other. The longer one is folded.
+        rows = np.flatnonzero((length == n) | (length == 2 * n))
+        sketch = np.zeros((len(rows), n // 8), np.uint64)
+        for times in (1, 2):
+            at = np.flatnonzero(length[rows] == times * n)
+            parts = np.frombuffer(b"".join([sketches[i] for i in rows[at]]), np.uint64).reshape(len(at), times, n // 8)
+            sketch[at] = np.bitwise_xor.reduce(parts, axis=1)
+        of_rows = np.cumsum(np.diff(group[rows], prepend=group[rows[0]]) != 0)
+        found += [(rows[x], rows[y]) for x, y in _chains(of_rows, size[rows], sketch, length[rows] > n)]
+    return tuple(np.concatenate(c) for c in zip(*found))
+
+
+def _link_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between possibly similar sets; those that share a shingle arrive together."""
+
+    def links(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held)
+        ids = np.asarray(rows["set_id"])
+        x, y = possible_links(np.asarray(rows["shingle"]), np.asarray(rows["n_shingles"]), rows["sketch"].to_pylist())
+        ends = np.unique(np.stack([ids[x], ids[y]]), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], ["a", "b"])
+
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        if not len(batch):
+            continue
+        shingle = np.asarray(batch.column("shingle"))
+        cut = int(np.argmax(shingle == shingle[-1]))  # the last group may go on
+        if size + batch.nbytes >= SKETCH_BATCH and (cut or (held and held[-1].column("shingle")[-1].as_py() != shingle[0])):
+            yield links([*held, batch.slice(0, cut)])
+            held, size, batch = [], 0, batch.slice(cut)
+        held.append(batch)
+        size += batch.nbytes
+    if held:
+        yield links(held)
+
+
+def candidate_groups(docs: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """(set_id, candidates): sets that share a prefix shingle and may be similar by
+    their sketches, directly or through others, have the same ``candidates``. Sets
+    without such another are left out. ``classes`` are the distinct sets of ``docs``."""
+    classes = _described(docs)[1] if classes is None else classes
     prefixes = _prefixes(docs)
-    shared = stored(prefixes.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").select("shingle", "first"), "ngram_join")
-    # Sets that share a shingle are tied to the first of them.
-    return components(prefixes.join(shared, "shingle").select("set_id", "first")).select(F.col("node").alias("set_id"), F.col("component").alias("candidates"))
+    shared = stored(prefixes.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").select("shingle"), "ngram_join")
+    owners = stored(prefixes.join(shared, "shingle").select("shingle", "set_id").distinct(), "ngram_join")
+    # Near copies share many shingles: of those with the same owners one is enough.
+    # Set ids are hashes, and the sums of their halves tell owners apart.
+    halves = [F.sum(F.shiftright("set_id", 32)).alias("high"), F.sum(F.col("set_id").bitwiseAND(0xFFFFFFFF)).alias("low")]
+    alike = owners.groupBy("shingle").agg(F.count("*").alias("n"), F.min("set_id").alias("first"), *halves)
+    one = alike.groupBy("n", "first", "high", "low").agg(F.min("shingle").alias("shingle")).select("shingle")
+    links = (
+        owners.join(one, "shingle").join(classes.select("set_id", "n_shingles", "sketch"), "set_id")
+        .repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_link_candidates, "a long, b long")
+    )
+    return components(links).select(F.col("node").alias("set_id"), F.col("component").alias("candidates"))
 
 
 def similar_links(sets: list[np.ndarray], side: np.ndarray | None = None) -> list[tuple[int, int]]:
@@ -220,9 +323,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     Rows without an id are left out, since nothing could refer to them.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    sizes = stored(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set_id long"), "ngram_join")
-    classes = stored(sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "ngram_join")
-    members = classes.join(candidate_groups(docs), "set_id")
+    sizes, classes = _described(docs)
+    members = classes.join(candidate_groups(docs, classes), "set_id")
     volume = members.groupBy("candidates").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
     members = members.join(volume, "candidates").select("doc_id", "candidates", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"))
     others = F.explode(F.expr("transform(sequence(0, cast(blocks as int) - 1), i -> struct(least(i, block) as first_block, greatest(i, block) as second_block))"))

@@ -94,6 +94,28 @@ def test_recurring_phrases_alone_make_no_candidates(spark):
     assert 2 <= len(groups) <= 12
 
 
+def test_long_texts_with_a_passage_in_common_make_no_candidates(spark):
+    # Made-up texts, each of which has a passage from the text before it.
+    own = [[f"w{i}x{k}" for k in range(400)] for i in range(60)]
+    texts = [" ".join(own[i] + own[i - 1][:20]) for i in range(60)]
+    docs = spark.createDataFrame([*enumerate(texts), (60, texts[0] + " more")], "doc_id long, text string")
+    assert ngram_join.candidate_groups(docs).count() == 2
+
+
+def test_sketches_rule_out_no_similar_pair():
+    rng = np.random.default_rng(8)
+    sets = []
+    for n in (1, 3, 60, 125, 130, 1000, 1030, 9000):
+        base = rng.integers(0, 2**63, n, dtype=np.uint64)
+        sets += [np.unique(np.concatenate([base[rng.random(n) >= lost], rng.integers(0, 2**63, n // 20 + 1, dtype=np.uint64)])) for lost in (0, 0.02, 0.05, 0.1, 0.15, 0.5)]
+    sketches, size = [ngram_join._sketch(s) for s in sets] * 2, np.array([len(s) for s in sets] * 2)
+    x, y = ngram_join.possible_links(np.repeat([4, -7], len(sets)), size, sketches)
+    reached = least_reachable(list(range(len(size))), list(zip(x.tolist(), y.tolist())))
+    similar = [(i, j) for i in range(len(sets)) for j in range(i) if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))]
+    assert len(similar) > 20 and all(reached[i + k] == reached[j + k] for i, j in similar for k in (0, len(sets)))
+    assert not any(i < len(sets) <= j for i, j in zip(x, y))
+
+
 def test_links_of_a_large_group_connect_what_pairs_connect():
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**63, 120, dtype=np.uint64)
