@@ -1,10 +1,10 @@
 """Finds licence statements in documents and names their family.
 
 A logistic regression over word n-grams, trained on known statements with words
-left out, rates each paragraph that speaks of rights. Its ``unknown`` class takes
-ordinary paragraphs and statements of no listed family; how sure the model must
-be is calibrated on examples that it has not seen. A named family is then
-confirmed by comparing the paragraph with that family's statements.
+left out, rates each paragraph that speaks of rights or may hold a statement. Its
+``unknown`` class takes ordinary paragraphs and statements of no listed family; how
+sure the model must be is calibrated on examples that it has not seen. A named
+family is then confirmed by comparing the paragraph with that family's statements.
 
 Everything runs as DataFrame expressions and Spark ML stages.
 """
@@ -12,13 +12,12 @@ Everything runs as DataFrame expressions and Spark ML stages.
 from __future__ import annotations
 
 import re
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sortie.llm.storage import stored, table
@@ -126,6 +125,26 @@ FEATURES = 1 << 14
 CONFIRMED = 0.6
 
 
+def _needed() -> list[str]:
+    """Words without which no paragraph holds enough of any statement to confirm it:
+    each statement's n-grams that have none of them are less than that share. Words
+    that ordinary paragraphs rarely have come first."""
+    frequent = set("a and any as at be by for from in is it its of on or the this that to under you".split())
+    needed: list[str] = []
+    for statement in (s for f in STATEMENTS if f != UNKNOWN for s in STATEMENTS[f]):
+        words = re.findall(r"[^\W_]+", statement.lower())
+        ngrams = {tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
+        left = {g for g in ngrams if not set(g) & set(needed)}
+        while len(left) >= CONFIRMED * len(ngrams):
+            rare = lambda w: (w not in frequent and not w.isdigit(), len(w) * sum(w in g for g in left), w)
+            needed.append(max({w for g in left for w in g}, key=rare))
+            left = {g for g in left if needed[-1] not in g}
+    return needed
+
+
+NEEDED = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(_needed())})(?![\p{{L}}\p{{N}}])"
+
+
 def with_ngrams(df: DataFrame) -> DataFrame:
     """Adds ``ngrams``: the distinct runs of one to three lower-case words of
     ``text``. The words are a column of their own, so that they are split once."""
@@ -165,16 +184,16 @@ def train(docs: DataFrame) -> tuple[PipelineModel, float]:
 
 
 def find_licenses(docs: DataFrame, model: PipelineModel, least: float) -> DataFrame:
-    """Paragraphs of ``docs`` (doc_id, text) that speak of rights.
+    """Paragraphs of ``docs`` (doc_id, text) that speak of rights or hold most of a
+    known statement, whatever their words. Only paragraphs that can be neither are not rated.
 
     Returns ``doc_id``, ``paragraph`` (number of the line, from 0), ``family`` or
     ``unknown``, ``probability`` of the best family, ``similarity`` to its closest
     statement, and ``text``. Null and empty texts have no such paragraph.
     """
     families = sorted(STATEMENTS, key=lambda f: (f != UNKNOWN, f))
-    lower = F.lower("text")
-    hinted = reduce(Column.__or__, (lower.contains(h) for h in HINTS))
-    lines = docs.where(hinted).select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).where(F.col("text").rlike(MENTION))
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+    lines = lines.where(F.col("text").rlike(MENTION) | F.lower("text").rlike(NEEDED))
     rated = model.transform(with_ngrams(lines)).withColumn("p", vector_to_array("probability"))
     rated = rated.withColumn("listed", F.lit(1.0) - F.get("p", F.lit(0))).withColumn("p", F.slice("p", 2, len(families) - 1))
     rated = rated.withColumn("probability", F.array_max("p")).withColumn("best", F.get(F.array(*map(F.lit, families[1:])), F.array_position("p", F.col("probability")).cast("int") - 1))
@@ -190,7 +209,9 @@ def find_licenses(docs: DataFrame, model: PipelineModel, least: float) -> DataFr
     # filter before the join, which repeats the whole rating word by word.
     compared = rated.join(F.broadcast(statements), "best", "left").withColumn("similarity", similarity)
     family = F.when((F.col("listed") >= least) & (F.col("similarity") >= CONFIRMED), F.col("best")).otherwise(UNKNOWN)
-    return compared.select(F.col("doc_id").cast("bigint").alias("doc_id"), "paragraph", family.alias("family"), "probability", "similarity", "text")
+    found = F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "paragraph", family.alias("family"), "probability", "similarity", "text")
+    # A filter on a generated row stays behind the rating instead of repeating it.
+    return compared.select(F.inline(F.array(found))).where((F.col("family") != UNKNOWN) | F.col("text").rlike(MENTION))
 
 
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:

@@ -354,6 +354,13 @@ def test_licence_families_are_named(spark, docs):
     assert found == {1: (1, "MIT"), 2: (1, "Apache-2.0"), 3: (1, "unknown")}
 
 
+def test_statements_without_their_usual_words_are_found(spark, docs):
+    # Made-up notices that begin in the middle of a statement.
+    texts = spark.createDataFrame([(1, "is hereby granted, free of charge, to any person obtaining a copy"), (2, "The sun rises.")], "doc_id long, text string")
+    assert not any(h in r["text"].lower() for r in texts.collect() for h in licenses.HINTS)
+    assert [(r["doc_id"], r["family"]) for r in licenses.find_licenses(texts, *licenses.train(docs)).collect()] == [(1, "MIT")]
+
+
 def test_common_notices_are_named(spark, docs):
     notices = [
         ("The MIT License (MIT)", "MIT"), ("// SPDX-License-Identifier: MIT", "MIT"), (licenses.STATEMENTS["MIT"][5], "MIT"),
