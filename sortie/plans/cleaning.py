@@ -170,7 +170,8 @@ def run_incremental_sanitize(
     for b in pending:
         flights = todo.where(F.col("batch") == F.lit(b)).drop("batch")
         attempt = uuid.uuid4().hex
-        rows = cleaning.sanitize(frames.join(flights, "flight_id", "left_semi")).withColumn("attempt", F.lit(attempt))
+        received = flights.agg(F.sum("rows")).first()[0]
+        rows = cleaning.sanitize(frames.join(flights, "flight_id", "left_semi"), rows=received).withColumn("attempt", F.lit(attempt))
         rows.write.mode("errorifexists").parquet(f"{out_dir}/parts/{attempt}")
         record = flights.withColumns({"attempt": F.lit(attempt), "recorded_at": F.lit(time.time_ns())})
         record.write.mode("append").parquet(f"{out_dir}/progress")

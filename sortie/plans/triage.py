@@ -119,10 +119,11 @@ def run_intake_triage(spark: SparkSession, data_dir: str, out_dir: str | None =
     from one source; logs never affect each other."""
     out_dir = out_dir or new_run_dir(spark, "intake_triage")
     log = ["flight_id", "source"]
-    parsed, quarantine = parse_log_lines(read_log_lines(spark, data_dir))
+    frames, lines = read_frames(spark, data_dir), read_log_lines(spark, data_dir)
+    parsed, quarantine = parse_log_lines(lines)
     bad = write_table(quarantine, f"{out_dir}/quarantine")
-    raw = combine_raw_frames(read_frames(spark, data_dir), parsed, read_manifest(spark, data_dir))
-    deltas = materialize(cleaning.frame_deltas(raw, log), f"{out_dir}/deltas")
+    raw = combine_raw_frames(frames, parsed, read_manifest(spark, data_dir))
+    deltas = materialize(cleaning.frame_deltas(raw, log, rows=frames.count() + lines.count()), f"{out_dir}/deltas")
     clean_path = write_table(cleaning.sanitize_deltas(deltas, keys=log, keep_chunk=True), f"{out_dir}/sanitized")
     counts = cleaning.lineage_of_deltas(deltas, keys=log).select(*log, "raw_records", "validated_records")
     measured = triage.kpi_summary(cleaning.enrich(spark.read.parquet(clean_path)), log)
@@ -168,7 +169,8 @@ def triage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     lateness = arrival_lateness(read_frames(spark, data_dir, with_received_at=True), read_manifest(spark, data_dir))
     late = materialize(lateness.where(F.col("lateness_s") > F.lit(LATE_AFTER_S)).select("flight_id", "frame_seq"), f"{out_dir}/late")
     flights = late.groupBy("flight_id").agg(F.count(F.lit(1)).alias("late_frames"))
-    frames = read_frames(spark, data_dir).join(flights, "flight_id", "left_semi")
+    received = read_frames(spark, data_dir)
+    frames = received.join(flights, "flight_id", "left_semi")
     in_time = frames.join(late, ["flight_id", "frame_seq"], "left_anti")
-    first, final = (triage.kpi_summary(cleaning.clean_frames(f)) for f in (in_time, frames))
+    first, final = (triage.kpi_summary(cleaning.clean_frames(f, rows=received.count())) for f in (in_time, frames))
     return flights.join(triage.kpi_revisions(first, final), "flight_id")

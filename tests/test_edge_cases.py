@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from sortie.operators import cleaning
 from sortie.operators.fleet import flight_partials
 from sortie.operators.statistics import sigma_clip
 from sortie.plans import triage
@@ -43,3 +44,13 @@ def test_every_log_line_is_parsed_or_set_aside(spark):
     checked, rejected = csv_logs.check_lines(spark.createDataFrame(lines, "flight_id long, line_no long, line string"))
     assert {r["line_no"]: r["reason"] for r in checked.collect()} == {2: None, 3: "unparsable_field", 4: "unparsable_field", 5: None}
     assert [(r["flight_id"], r["reason"]) for r in rejected.collect()] == [(2, "missing_header")]
+
+
+def test_more_frames_go_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "FRAMES_PER_TASK", 1_000, raising=False)
+    frames = spark.range(40_000).select(
+        (F.col("id") % 40).alias("flight_id"), F.col("id").alias("frame_seq"), (F.col("id") * 50_000.0).alias("timestamp")
+    )
+    for name, df in {"order": cleaning.frame_deltas(frames), "copies": cleaning.distinct_frames(frames)}.items():
+        sizes = [r["count"] for r in df.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
+        assert sum(sizes) == 40_000 and max(sizes) < 3_000, name
