@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sortie.functions.expressions import nan_to_null
-from sortie.operators.cleaning import CHUNK, KEYS
+from sortie.operators.cleaning import CHUNK, KEYS, dealt
 from sortie.operators.ordered import running_max, time_chunk
 from sortie.operators.triage import kpis_of_seconds, second_partials
 
@@ -28,11 +28,12 @@ def legs_of(plans: DataFrame) -> DataFrame:
     return legs.select("flight_id", "leg_no", _phase().alias("phase"), "planned_s", nan_to_null("started_tick").alias("started_tick"))
 
 
-def with_leg(enriched: DataFrame, plans: DataFrame, chunk_ticks: int | None = None) -> DataFrame:
+def with_leg(enriched: DataFrame, plans: DataFrame, chunk_ticks: int | None = None, n_frames: int | None = None) -> DataFrame:
     """Adds ``leg``, a struct of ``started_tick``, ``leg_no`` and ``phase``: the
     leg with the greatest start at or before the frame (of equal ones the last
     planned), or NULL. Legs and frames are ordered together in time chunks, so a
-    long flight spreads over many tasks."""
+    long flight spreads over many tasks. ``n_frames`` is about how many frames
+    there are; without it they are counted."""
     chunk = time_chunk("timestamp", chunk_ticks) if chunk_ticks else time_chunk("timestamp")
     begun = legs_of(plans).where(F.col("started_tick").isNotNull())
     begun = begun.select(
@@ -40,16 +41,17 @@ def with_leg(enriched: DataFrame, plans: DataFrame, chunk_ticks: int | None = No
     )
     rows = enriched.withColumn("_frame", F.lit(True)).unionByName(begun, allowMissingColumns=True)
     # False sorts first: a leg begins before the frame with its tick.
-    placed = running_max(rows.withColumn(CHUNK, chunk), KEYS, CHUNK, ["timestamp", "_frame"], "_leg", "leg")
+    rows = dealt(rows.withColumn(CHUNK, chunk), [*KEYS, CHUNK], enriched.count() if n_frames is None else n_frames)
+    placed = running_max(rows, KEYS, CHUNK, ["timestamp", "_frame"], "_leg", "leg")
     return placed.where("_frame").drop("_frame", "_leg")
 
 
-def phase_fault_profile(enriched: DataFrame, plans: DataFrame) -> DataFrame:
+def phase_fault_profile(enriched: DataFrame, plans: DataFrame, n_frames: int | None = None) -> DataFrame:
     """Per flight phase and fault label: frames, their share of the phase's
     frames, mean tracking error and peak shock. Phase NULL holds frames outside
-    any leg with a phase."""
+    any leg with a phase. ``n_frames`` is that of :func:`with_leg`."""
     frames = enriched.select(*KEYS, "timestamp", "fault_label", nan_to_null("ErrRP").alias("_err"), nan_to_null("total_kinetic_shock_g").alias("_shock"))
-    profile = with_leg(frames, plans).groupBy(F.col("leg.phase").alias("phase"), "fault_label").agg(
+    profile = with_leg(frames, plans, n_frames=n_frames).groupBy(F.col("leg.phase").alias("phase"), "fault_label").agg(
         F.count(F.lit(1)).alias("record_count"), F.avg("_err").alias("avg_rp_error"), F.max("_shock").alias("peak_shock_g")
     )
     share = F.col("record_count") / F.sum("record_count").over(Window.partitionBy("phase"))

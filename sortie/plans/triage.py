@@ -136,7 +136,8 @@ def intake_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phase_fault_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return missions.phase_fault_profile(clean(spark, data_dir), read_mission_legs(spark, data_dir))
+    received = read_frames(spark, data_dir).count()
+    return missions.phase_fault_profile(clean(spark, data_dir), read_mission_legs(spark, data_dir), received)
 
 
 def mission_plan_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from sortie.operators import cleaning
 from sortie.operators.fleet import flight_partials
+from sortie.operators.missions import with_leg
 from sortie.operators.statistics import sigma_clip
 from sortie.plans import triage
 from sortie.schema import LOGGER_COLUMNS
@@ -51,6 +52,7 @@ def test_more_frames_go_to_more_tasks(spark, monkeypatch):
     frames = spark.range(40_000).select(
         (F.col("id") % 40).alias("flight_id"), F.col("id").alias("frame_seq"), (F.col("id") * 50_000.0).alias("timestamp")
     )
-    for name, df in {"order": cleaning.frame_deltas(frames), "copies": cleaning.distinct_frames(frames)}.items():
+    plans = spark.createDataFrame([(1, 1, "climb", 9.0, 0.0)], "flight_id long, leg_no long, phase string, planned_s double, started_tick double")
+    for name, df in {"order": cleaning.frame_deltas(frames), "copies": cleaning.distinct_frames(frames), "legs": with_leg(frames, plans)}.items():
         sizes = [r["count"] for r in df.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
         assert sum(sizes) == 40_000 and max(sizes) < 3_000, name
