@@ -66,7 +66,7 @@ def run_briefing_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     enriched = cleaning.enrich(s)
     return {
         "status_distribution": write_table(audit.status_distribution(spark, s), f"{out_dir}/status_distribution"),
-        "fault_windows": write_table(runs.fault_windows(enriched), f"{out_dir}/fault_windows"),
+        "fault_windows": write_table(runs.fault_windows(cleaning.dealt(enriched, [*cleaning.KEYS, cleaning.CHUNK], deltas.count())), f"{out_dir}/fault_windows"),
         "fault_cards": write_table(triage.fault_cards(enriched), f"{out_dir}/fault_cards"),
         "lineage": write_table(cleaning.lineage_of_deltas(deltas), f"{out_dir}/lineage"),
     }
@@ -107,7 +107,7 @@ def pre_fault_signature(spark: SparkSession, data_dir: str) -> DataFrame:
         clean(spark, data_dir).select("flight_id", "frame_seq", "timestamp", "labels", "ErrRP", "total_kinetic_shock_g", cleaning.CHUNK),
         f"{new_run_dir(spark, 'pre_fault_signature')}/clean_frames",
     )
-    return runs.lead_in_profile(enriched, runs.fault_windows(enriched))
+    return runs.lead_in_profile(enriched, runs.fault_windows(cleaning.dealt(enriched, [*cleaning.KEYS, cleaning.CHUNK])))
 
 
 def fault_windows(spark: SparkSession, data_dir: str) -> DataFrame:
