@@ -29,7 +29,7 @@ DISCOUNT = 0.75
 STRENGTH = 1.0
 SWEEPS = 12
 BURN_IN = 4
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 BATCH_ROWS = 1 << 20
 # A more frequent word is seated in parts of about so many customers, dealt by
 # the word before, so that no task holds all its pairs.
