@@ -29,6 +29,7 @@ def folder(spark, tmp_path_factory):
     "job",
     [
         fleet.critical_trauma_events,
+        fleet.shock_zscore_outliers,
     ],
     ids=lambda job: job.__name__,
 )
