@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sortie.operators import cleaning
 from sortie.plans import fleet
+from sortie.plans import cleaning as cleaning_jobs
 from sortie.schema import FRAMES_SCHEMA, MANIFEST_SCHEMA
 
 FRAMES, FLIGHTS = 8_000, 40
@@ -30,6 +31,7 @@ def folder(spark, tmp_path_factory):
     [
         fleet.critical_trauma_events,
         fleet.shock_zscore_outliers,
+        cleaning_jobs.sanitized_preview,
     ],
     ids=lambda job: job.__name__,
 )
