@@ -32,6 +32,7 @@ def folder(spark, tmp_path_factory):
         fleet.critical_trauma_events,
         fleet.shock_zscore_outliers,
         cleaning_jobs.sanitized_preview,
+        fleet.approx_shock_quantiles_by_class,
     ],
     ids=lambda job: job.__name__,
 )
