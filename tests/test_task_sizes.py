@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sortie.operators import cleaning
-from sortie.plans import fleet
+from sortie.plans import fleet, triage
 from sortie.plans import cleaning as cleaning_jobs
 from sortie.schema import FRAMES_SCHEMA, MANIFEST_SCHEMA
 
@@ -33,6 +33,7 @@ def folder(spark, tmp_path_factory):
         fleet.shock_zscore_outliers,
         cleaning_jobs.sanitized_preview,
         fleet.approx_shock_quantiles_by_class,
+        triage.rank_by_shock,
     ],
     ids=lambda job: job.__name__,
 )
