@@ -34,6 +34,7 @@ def folder(spark, tmp_path_factory):
         cleaning_jobs.sanitized_preview,
         fleet.approx_shock_quantiles_by_class,
         triage.rank_by_shock,
+        fleet.sampled_frames_by_class,
     ],
     ids=lambda job: job.__name__,
 )
