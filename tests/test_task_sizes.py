@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sortie.operators import cleaning
-from sortie.plans import fleet, triage
+from sortie.plans import audit, fleet, triage
 from sortie.plans import cleaning as cleaning_jobs
 from sortie.schema import FRAMES_SCHEMA, MANIFEST_SCHEMA
 
@@ -35,6 +35,7 @@ def folder(spark, tmp_path_factory):
         fleet.approx_shock_quantiles_by_class,
         triage.rank_by_shock,
         fleet.sampled_frames_by_class,
+        audit.fault_cards,
     ],
     ids=lambda job: job.__name__,
 )
