@@ -36,6 +36,7 @@ def folder(spark, tmp_path_factory):
         triage.rank_by_shock,
         fleet.sampled_frames_by_class,
         audit.fault_cards,
+        triage.fault_profile,
     ],
     ids=lambda job: job.__name__,
 )
