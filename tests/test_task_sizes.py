@@ -6,9 +6,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from sortie.operators import cleaning
+from sortie.operators import cleaning, statistics
 from sortie.plans import audit, fleet, triage
 from sortie.plans import cleaning as cleaning_jobs
+from sortie.plans.common import clean
 from sortie.schema import FRAMES_SCHEMA, MANIFEST_SCHEMA
 
 FRAMES, FLIGHTS = 8_000, 40
@@ -26,6 +27,11 @@ def folder(spark, tmp_path_factory):
     return path
 
 
+def normal_errors(spark, folder):
+    """The values that sigma_clipped_error_baseline stores and then clips."""
+    return statistics.normal_error_values(clean(spark, folder))
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -37,6 +43,7 @@ def folder(spark, tmp_path_factory):
         fleet.sampled_frames_by_class,
         audit.fault_cards,
         triage.fault_profile,
+        normal_errors,
     ],
     ids=lambda job: job.__name__,
 )
