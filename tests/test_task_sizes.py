@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sortie.operators import cleaning, statistics
-from sortie.plans import audit, fleet, triage
+from sortie.plans import audit, fleet, manifest, triage
 from sortie.plans import cleaning as cleaning_jobs
 from sortie.plans.common import clean
 from sortie.schema import FRAMES_SCHEMA, MANIFEST_SCHEMA
@@ -44,6 +44,7 @@ def normal_errors(spark, folder):
         audit.fault_cards,
         triage.fault_profile,
         normal_errors,
+        manifest.hard_landing_crosscheck,
     ],
     ids=lambda job: job.__name__,
 )
