@@ -45,6 +45,7 @@ def normal_errors(spark, folder):
         triage.fault_profile,
         normal_errors,
         manifest.hard_landing_crosscheck,
+        fleet.vehicle_fault_summary,
     ],
     ids=lambda job: job.__name__,
 )
