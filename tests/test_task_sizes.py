@@ -46,6 +46,7 @@ def normal_errors(spark, folder):
         normal_errors,
         manifest.hard_landing_crosscheck,
         fleet.vehicle_fault_summary,
+        audit.sensor_quality_profile,
     ],
     ids=lambda job: job.__name__,
 )
