@@ -47,6 +47,7 @@ def normal_errors(spark, folder):
         manifest.hard_landing_crosscheck,
         fleet.vehicle_fault_summary,
         audit.sensor_quality_profile,
+        triage.fleet_kpi_entry,
     ],
     ids=lambda job: job.__name__,
 )
