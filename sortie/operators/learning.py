@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sortie.config import TICKS_PER_SECOND
 from sortie.functions.expressions import is_normal_code, label_of_index, nan_to_null, squared_norm, uniform_hash
+from sortie.operators.cleaning import dealt
 from sortie.schema import STANDARD_STATUSES
 
 CODES = sorted(STANDARD_STATUSES)
@@ -127,10 +128,11 @@ def prediction_quality(predictions: DataFrame) -> DataFrame:
     return sums.withColumns({"precision": F.try_divide("correct_frames", "predicted_frames"), "recall": F.try_divide("correct_frames", "frames")})
 
 
-def relabel_rows(clean: DataFrame, near_ticks: int = TICKS_PER_SECOND // 4) -> DataFrame:
+def relabel_rows(clean: DataFrame, near_ticks: int = TICKS_PER_SECOND // 4, n_frames: int | None = None) -> DataFrame:
     """Clean frames with their sensor features and, per standard code, how many
     frames around them carry it: those in the same bucket of ``near_ticks`` and the
-    two beside it, the frame itself left out."""
+    two beside it, the frame itself left out. ``n_frames`` is about how many frames
+    there are; without it they are counted."""
     codes = {c: F.col("labels") == F.lit(c) for c in CODES}
     bucket = F.floor(F.col("timestamp") / F.lit(float(near_ticks)))
     frames = clean.select("flight_id", "frame_seq", "labels", bucket.alias("_bucket"), *[v.alias(k) for k, v in sensor_features().items()])
@@ -138,6 +140,7 @@ def relabel_rows(clean: DataFrame, near_ticks: int = TICKS_PER_SECOND // 4) -> D
     reach = F.explode(F.array(*[F.col("_bucket") + F.lit(i) for i in (-1, 0, 1)])).alias("_bucket")
     around = counts.select("flight_id", reach, *[f"n_{c}" for c in CODES]).groupBy("flight_id", "_bucket").agg(*[F.sum(f"n_{c}").alias(f"n_{c}") for c in CODES])
     others = {f"n_{c}": (F.col(f"n_{c}") - F.coalesce(is_code, F.lit(False)).cast("long")).cast("double") for c, is_code in codes.items()}
+    frames = dealt(frames, ["flight_id", "_bucket"], n_frames)
     return frames.join(around, ["flight_id", "_bucket"]).withColumns(others).drop("_bucket")
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sortie.operators import cleaning, statistics
-from sortie.plans import audit, fleet, manifest, triage
+from sortie.plans import audit, fleet, learning, manifest, triage
 from sortie.plans import cleaning as cleaning_jobs
 from sortie.plans.common import clean
 from sortie.schema import FRAMES_SCHEMA, MANIFEST_SCHEMA
@@ -56,3 +56,13 @@ def test_frames_are_ordered_in_tasks_of_bounded_size(spark, folder, monkeypatch,
     plan = job(spark, folder)._jdf.queryExecution().executedPlan().toString()
     # A partitioning without a stated number may be merged into fewer, larger tasks.
     assert "REPARTITION_BY_NUM" in plan and "REPARTITION_BY_COL" not in plan
+
+
+def test_a_learner_reads_few_rows_in_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "FRAMES_PER_TASK", 500)
+    spark.range(0, FRAMES, 1, 16).write.parquet(str(tmp_path / "features"))
+    rows, before = spark.read.parquet(str(tmp_path / "features")), spark.conf.get(learning._MIN_READS, None)
+    with learning._small_reads(rows) as stored:
+        sizes = [r["count"] for r in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == FRAMES and max(sizes) <= 1_000
+    assert spark.conf.get(learning._MIN_READS, None) == before
