@@ -66,3 +66,11 @@ def test_a_learner_reads_few_rows_in_a_task(spark, tmp_path, monkeypatch):
         sizes = [r["count"] for r in stored.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == FRAMES and max(sizes) <= 1_000
     assert spark.conf.get(learning._MIN_READS, None) == before
+
+
+def test_frames_without_copies_are_ordered_in_small_tasks_too(spark, folder, monkeypatch):
+    monkeypatch.setattr(cleaning, "FRAMES_PER_TASK", FRAMES // 10)
+    frames = spark.read.parquet(f"{folder}/telemetry_frames.parquet")
+    deltas = cleaning.frame_deltas(frames, dedupe=False, chunk_ticks=1_000_000, rows=FRAMES)
+    sizes = [r["count"] for r in deltas.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == FRAMES and max(sizes) < FRAMES // 5
