@@ -119,6 +119,22 @@ def _prefixes(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "shingle long, set_id long")
 
 
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct (shingle, set_id) whose shingle several sets have. Rows come in
+    order, so that only the last one has to wait for the next batch."""
+    last, returned = np.zeros((2, 0), np.int64), False
+    for batch in batches:
+        rows = np.concatenate([last, [np.asarray(batch.column(c)) for c in ("shingle", "set_id")]], axis=1)
+        if not rows.shape[1]:
+            continue
+        rows = rows[:, np.append(True, (rows[:, 1:] != rows[:, :-1]).any(0))]
+        alike = rows[0, 1:] == rows[0, :-1]
+        shared = np.append(alike, False) | np.append(False, alike)
+        found = rows[:, returned:][:, shared[returned:]]
+        yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["shingle", "set_id"])
+        last, returned = rows[:, -1:], bool(shared[-1]) or (returned and len(shared) == 1)
+
+
 def _chains(group: np.ndarray, size: np.ndarray, sketch: np.ndarray, folded: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows that connect, inside each run of equal ``group``, exactly those
     rows which a chain of possibly similar pairs connects, leaving out pairs of two
@@ -195,9 +211,8 @@ def candidate_groups(docs: DataFrame, classes: DataFrame | None = None) -> DataF
     their sketches, directly or through others, have the same ``candidates``. Sets
     without such another are left out. ``classes`` are the distinct sets of ``docs``."""
     classes = _described(docs)[1] if classes is None else classes
-    prefixes = _prefixes(docs)
-    shared = stored(prefixes.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last").select("shingle"), "ngram_join")
-    owners = stored(prefixes.join(shared, "shingle").select("shingle", "set_id").distinct(), "ngram_join")
+    prefixes = _prefixes(docs).repartition("shingle").sortWithinPartitions("shingle", "set_id")
+    owners = stored(prefixes.mapInArrow(_shared, "shingle long, set_id long"), "ngram_join")
     # Near copies share many shingles: of those with the same owners one is enough.
     # Set ids are hashes, and the sums of their halves tell owners apart.
     halves = [F.sum(F.shiftright("set_id", 32)).alias("high"), F.sum(F.col("set_id").bitwiseAND(0xFFFFFFFF)).alias("low")]

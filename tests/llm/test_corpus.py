@@ -11,6 +11,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sortie.llm import chat, components, decontamination, embeddings, language_model, licenses, ngram_join, packing, repeats, suffix_array, token_store, tokens, toxicity
@@ -102,6 +103,28 @@ def test_long_texts_with_a_passage_in_common_make_no_candidates(spark):
     assert ngram_join.candidate_groups(docs).count() == 2
 
 
+def test_candidates_take_two_passes_over_the_texts(spark, docs):
+    classes, rows = ngram_join._described(docs)[1].persist(), docs.count()
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert ngram_join.candidate_groups(docs.mapInArrow(counted, SCHEMA), classes).count()
+    assert read.value == 2 * rows  # one counts shingles, one takes the prefixes
+
+
+def test_shared_shingles_are_found_across_batches():
+    rows = sorted(random.Random(4).choices([(s, i) for s in range(-9, 9) for i in range(3)], k=60))
+    expected = sorted({r for r in rows if len({i for s, i in rows if s == r[0]}) > 1})
+    for size in (1, 2, 7, 60):
+        cuts = [rows[k : k + size] for k in range(0, len(rows), size)]
+        found = ngram_join._shared(pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*cut)], ["shingle", "set_id"]) for cut in cuts)
+        assert [tuple(r.values()) for batch in found for r in batch.to_pylist()] == expected
+
+
 def test_sketches_rule_out_no_similar_pair():
     rng = np.random.default_rng(8)
     sets = []
