@@ -42,11 +42,12 @@ def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_audit(read_log_lines(spark, data_dir))
 
 
-def combine_raw_frames(frames: DataFrame, parsed_csv: DataFrame, manifest: DataFrame) -> DataFrame:
+def combine_raw_frames(frames: DataFrame, parsed_csv: DataFrame, manifest: DataFrame, dedupe: bool = True) -> DataFrame:
     """Decoded frames (source ``frames``) and parsed CSV lines (source
     ``csv``, write counter = line number, vehicle from the latest manifest)
-    in one table with a common schema."""
-    decoded = distinct_frames(frames).select(*FRAME_COLUMNS).withColumn("source", F.lit("frames"))
+    in one table with a common schema. Without ``dedupe``, retry copies stay for
+    a later step that removes them anyway."""
+    decoded = (distinct_frames(frames) if dedupe else frames).select(*FRAME_COLUMNS).withColumn("source", F.lit("frames"))
     vehicles = latest_manifest(manifest, "vehicle_id")
     from_csv = parsed_csv.join(vehicles, "flight_id", "left").select(
         "flight_id", "vehicle_id", F.col("line_no").alias("frame_seq"), *LOGGER_COLUMNS, F.lit("csv").alias("source")

@@ -122,7 +122,7 @@ def run_intake_triage(spark: SparkSession, data_dir: str, out_dir: str | None =
     frames, lines = read_frames(spark, data_dir), read_log_lines(spark, data_dir)
     parsed, quarantine = parse_log_lines(lines)
     bad = write_table(quarantine, f"{out_dir}/quarantine")
-    raw = combine_raw_frames(frames, parsed, read_manifest(spark, data_dir))
+    raw = combine_raw_frames(frames, parsed, read_manifest(spark, data_dir), dedupe=False)
     deltas = materialize(cleaning.frame_deltas(raw, log, rows=frames.count() + lines.count()), f"{out_dir}/deltas")
     clean_path = write_table(cleaning.sanitize_deltas(deltas, keys=log, keep_chunk=True), f"{out_dir}/sanitized")
     counts = cleaning.lineage_of_deltas(deltas, keys=log).select(*log, "raw_records", "validated_records")
@@ -151,11 +151,13 @@ def run_mission_debrief(spark: SparkSession, data_dir: str, out_dir: str | None
     """Debrief the missions: write the KPIs of every leg over the sanitized frames
     of both kinds of log, the plan comparison per flight and the faults by phase."""
     out_dir = out_dir or new_run_dir(spark, "mission_debrief")
+    plans = read_mission_legs(spark, data_dir)
     frames = cleaning.enrich(spark.read.parquet(run_intake_triage(spark, data_dir, f"{out_dir}/intake")["sanitized"]))
     return {
-        "legs": write_table(missions.leg_debrief(frames, read_mission_legs(spark, data_dir)), f"{out_dir}/legs"),
+        "legs": write_table(missions.leg_debrief(frames, plans), f"{out_dir}/legs"),
         "plan_check": write_table(mission_plan_check(spark, data_dir), f"{out_dir}/plan_check"),
-        "phases": write_table(phase_fault_profile(spark, data_dir), f"{out_dir}/phases"),
+        # Logs are sanitized apart, so these are the clean frames of phase_fault_profile.
+        "phases": write_table(missions.phase_fault_profile(frames.where("source = 'frames'"), plans), f"{out_dir}/phases"),
     }
 
 

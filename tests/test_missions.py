@@ -8,10 +8,13 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of
 from conftest import data_dir
-from sortie.plans import triage
+from sortie.operators import cleaning
+from sortie.plans import ingest, triage
+from sortie.schema import FRAMES_SCHEMA, MANIFEST_SCHEMA
 
 
 def _known(values):
@@ -49,3 +52,25 @@ def test_legs_are_debriefed_over_their_own_frames(spark, scale, tmp_path):
     assert_same_rows(rows_of(got), rows_of(expected))
     assert spark.read.parquet(paths["plan_check"]).count() == len({p[0] for p in plans})
     assert spark.read.parquet(paths["phases"]).count() > 0
+
+
+def test_a_debrief_orders_the_frames_once(spark, tmp_path, monkeypatch):
+    folder, n = str(tmp_path / "data"), F.col("id")
+    # Made up: two flights of ten seconds, a quarter of their frames delivered twice.
+    known = {"flight_id": n % 2, "frame_seq": n, "timestamp": F.floor(n / 2) * 50_000.0, "labels": n % 5, "received_at": F.lit("2024-05-01").cast("timestamp_ntz")}
+    columns = [known.get(f.name, n / 100).cast(f.dataType).alias(f.name) for f in FRAMES_SCHEMA]
+    tables = {
+        "telemetry_frames": spark.range(400).union(spark.range(100)).select(*columns),
+        "flight_logs": spark.createDataFrame([], MANIFEST_SCHEMA),
+        "log_lines": spark.createDataFrame([], "flight_id long, line_no long, line string"),
+        "mission_legs": spark.createDataFrame([(0, 1, "climb", 5, 0.0), (0, 2, "cruise", 5, 4e6), (1, 1, "climb", 9, 2e6)], "flight_id long, leg_no long, phase string, planned_s long, started_tick double"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    expected, shuffles = triage.phase_fault_profile(spark, folder).collect(), []
+    for module, name in ((cleaning, "frame_deltas"), (ingest, "distinct_frames")):
+        monkeypatch.setattr(module, name, lambda *args, step=getattr(module, name), **options: shuffles.append(step) or step(*args, **options))
+    phases = spark.read.parquet(triage.run_mission_debrief(spark, folder, str(tmp_path / "out"))["phases"])
+    assert len(shuffles) == 1
+    assert sum(r.record_count for r in expected) == 400
+    assert_same_rows(rows_of(map(tuple, phases.collect())), rows_of(map(tuple, expected)))
